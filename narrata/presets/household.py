@@ -293,9 +293,9 @@ def decile_text() -> Column:
     return F.when(d == NUMERIC_FILL, F.lit(NOT_AVAILABLE)).otherwise(d.cast("string"))
 
 
-def sentence_parts(clean: DataFrame) -> DataFrame:
+def sentence_parts(clean: DataFrame, keys=("row_id",)) -> DataFrame:
     """Phrases, labels, sentences and counts of every cleaned row (one projection)."""
-    cols = [c("row_id")]
+    cols = [c(k) for k in keys]
     cols += [place(n).alias(f"place_{n}") for n in PLACE_COLUMNS]
     cols += [label(n).alias(f"{n}_label") for n in CODEBOOKS]
     cols += [
@@ -366,10 +366,10 @@ def _reasoning() -> Column:
     return join_nonnull([size_sentence, subsidy, asset])
 
 
-def paragraphs(parts: DataFrame) -> DataFrame:
+def paragraphs(parts: DataFrame, keys=("row_id",)) -> DataFrame:
     """The three paragraphs, the reasoning and the target texts of every row."""
     return parts.select(
-        "row_id", _demographics().alias("demographics"), _housing().alias("housing"),
+        *keys, _demographics().alias("demographics"), _housing().alias("housing"),
         _assets().alias("assets"), _reasoning().alias("reasoning"), "score_text", "decile_text")
 
 
@@ -393,11 +393,12 @@ def assistant_response() -> Column:
         F.lit(f"\n{DECILE_PREFIX}"), c("decile_text"))
 
 
-def narrate(clean: DataFrame) -> DataFrame:
-    """row_id, user_content and assistant_content for every cleaned household row.
+def narrate(clean: DataFrame, keys=("row_id",)) -> DataFrame:
+    """Keys, user_content and assistant_content for every cleaned household row.
 
     Both texts start and end with fixed non-blank wording, so they are already stripped.
     """
-    blocks = paragraphs(sentence_parts(clean))
-    return blocks.select("row_id", user_prompt().alias("user_content"),
+    keys = tuple(keys)
+    blocks = paragraphs(sentence_parts(clean, keys), keys)
+    return blocks.select(*keys, user_prompt().alias("user_content"),
                          assistant_response().alias("assistant_content"))
