@@ -18,14 +18,24 @@ _WS = r"[\s\x1c-\x1f]"
 _STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 
+def _is_ws_char(ch: Column) -> Column:
+    return F.regexp_like(ch, F.lit(rf"(?U)^{_WS}$"))
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (control characters 0x1C-0x1F included)."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    """Remove leading and trailing Unicode white space (control characters 0x1C-0x1F included).
+
+    Most values have no white space at either end; checking the two end characters first
+    avoids running the regular expression over long texts.
+    """
+    edges = _is_ws_char(F.left(c, F.lit(1))) | _is_ws_char(F.right(c, F.lit(1)))
+    return F.when(edges, F.regexp_replace(c, _STRIP_RE, "")).otherwise(c)
 
 
 def is_blank(c: Column) -> Column:
     """True when the text is empty after stripping (NULL stays NULL)."""
-    return F.regexp_like(c, F.lit(rf"(?U)^{_WS}*$"))
+    return F.when(c == "", F.lit(True)).when(
+        _is_ws_char(F.left(c, F.lit(1))), F.regexp_like(c, F.lit(rf"(?U)^{_WS}*$"))).otherwise(F.lit(False))
 
 
 def title_runs(c: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from narrata.functions.text import is_blank, strip_ws
 from narrata.operators import sample as S
 from narrata.operators import validate as V
-from narrata.session import scratch_path
+from narrata.session import scratch_path, spread
 from narrata.sources.jsonl import read_numbered_lines, scan_lines, write_ordered_text
 from narrata.sources.tables import read_table
 
@@ -23,7 +23,8 @@ TABLE = "chat_lines"
 
 
 def chat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TABLE)
+    """The lines table, hash-spread over the cores when it arrives in too few splits."""
+    return spread(read_table(spark, base_dir, TABLE), "file_name")
 
 
 def analysed_of(lines: DataFrame) -> DataFrame:
@@ -250,12 +251,14 @@ def sample_dataset(lines: DataFrame, dataset_path: str, total: int = S.TOTAL, st
                    seed: int = S.SEED) -> Sampling:
     """Draw the balanced sample, write it as JSON lines in position order, then re-read and check.
 
-    The sample holds at most total rows, so it is written as a single ordered file. It is
-    materialised as a table in the shared folder first, so later reads do not recompute it.
+    The labelled lines are written once as a table in the shared folder (the JSON is parsed a
+    single time). The sample holds at most ``total`` rows, so it is written as one ordered file.
     """
     spark = lines.sparkSession
     q = total // strata
-    kept = _kept_raw(lines)
+    kept_path = dataset_path + "-labelled"
+    _kept_raw(lines).write.mode("overwrite").parquet(kept_path)
+    kept = spark.read.parquet(kept_path)
     counts = S.label_counts(kept).cache()
     chosen = S.balanced_sample(kept, q, seed, counts=counts)
     sample = S.shuffled_positions(chosen, seed).select("file_name", "line_no", "label", "line", "position")

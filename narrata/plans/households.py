@@ -342,3 +342,61 @@ CONDITIONAL_SENTENCE_SQL = _CLEAN_CTE + (
     "ELSE 'Bahan bakar utama untuk memasak adalah ' || "
     + _sql_case("bahan_bakar_utama_memasak", H.COOKING_FUEL, H.UNKNOWN_LABEL) + " || '.' END AS fuel_sentence "
     "FROM clean")
+
+
+# --- audits of the converted records --------------------------------------------------------
+
+def _record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Converted records written to the shared folder and read back as a lines table.
+
+    Reading the written records cuts the lineage, so the checks run on the records as stored
+    and the optimizer does not have to carry the narrative expressions into the checks.
+    """
+    path = scratch_path(spark, "converted-records")
+    (chat_records(households(spark, base_dir)).select("row_id", "record")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path).select(F.lit("households").alias("file_name"),
+                                           F.col("row_id").alias("line_no"), F.col("record").alias("line"))
+
+
+def leak_audit_ignoring_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leak findings in converted records once the 'Skor Evaluasi:' lines are removed.
+
+    The score line (two digits, a dot, two digits) always matches the region-code pattern;
+    dropping it leaves the findings that point at real identifiers or place names.
+    """
+    from narrata.operators import validate as V
+    from narrata.plans.chat_lines import analysed_of
+    a = analysed_of(_record_lines(spark, base_dir))
+    text = F.regexp_replace(F.col("text"), r"(?m)^Skor Evaluasi:[^\n]*", "")
+    leaks = a.where(F.col("messages").isNotNull()).select(
+        F.col("line_no").alias("row_id"), *V.leak_columns(text))
+    return leaks.where(F.col("region_match").isNotNull() | F.col("id16")
+                       | F.col("long_digits_match").isNotNull())
+
+
+def label_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does reading the decile back from each converted record give the input decile?"""
+    from narrata.plans.chat_lines import analysed_of
+    labels = analysed_of(_record_lines(spark, base_dir)).select(
+        F.col("line_no").alias("row_id"), "label")
+    raw = households(spark, base_dir).select("row_id", F.col(H.DECILE_COLUMN).alias("decile"))
+    j = raw.join(labels, "row_id", "left")
+    in_range = F.col("decile").between(1, 10)
+    return j.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(in_range).alias("in_range"),
+        F.count_if(F.col("label") == F.col("decile")).alias("recovered"),
+        F.count_if(in_range & ~F.coalesce(F.col("label") == F.col("decile"), F.lit(False))).alias("mismatched"),
+        F.count_if(F.col("label").isNull()).alias("unlabelled"),
+    ).select(*[F.col(c).cast("bigint") for c in ("records", "in_range", "recovered", "mismatched", "unlabelled")])
+
+
+def convert_then_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Convert all households, then validate the JSON-lines dataset that was written."""
+    from narrata.plans.chat_lines import validate_dataset
+    from narrata.sources.jsonl import read_numbered_lines
+    root = scratch_path(spark, "convert-then-validate")
+    result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
+    lines = read_numbered_lines(spark, result.dataset_path)
+    return validate_dataset(lines, f"{root}/findings").summary

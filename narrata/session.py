@@ -39,6 +39,9 @@ def build_session(master: str | None = None, app_name: str = "narrata",
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM also runs every task.
+        conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
