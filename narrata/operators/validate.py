@@ -150,7 +150,7 @@ def token_estimate() -> Column:
     raises = (first_bad > 0) & ((k_user == 0) | (first_bad < k_user) | (k_asst == 0) | (first_bad < k_asst))
     text = F.concat(chosen(k_user), chosen(k_asst))
     n = F.greatest(F.lit(1), F.floor(F.char_length(text) / TOKEN_CHARS)).cast("int")
-    return F.when(msgs.isNotNull() & ~raises, n)
+    return F.when(msgs.isNotNull() & ~raises & text.isNotNull(), n)
 
 
 def extract_label() -> Column:
