@@ -76,16 +76,19 @@ def parse(lines: DataFrame) -> DataFrame:
     valid = valid_json(F.col("value"))
     parsed = lines.select("file_name", "line_no", "value", valid.alias("valid"))
     record = F.when(F.col("valid"), F.try_parse_json(F.col("value")))
-    parsed = parsed.select("*", record.alias("record"))
-    msgs = F.when(is_object(F.col("record")),
+    # A valid, stripped JSON text is an object exactly when it starts with '{'; this avoids
+    # computing the schema of the whole record just to learn its top-level type.
+    record_is_object = F.col("valid") & F.col("record").isNotNull() & (F.left(F.col("value"), F.lit(1)) == "{")
+    parsed = parsed.select("*", record.alias("record"), record_is_object.alias("record_is_object"))
+    msgs = F.when(F.col("record_is_object"),
                   F.try_variant_get(F.col("record"), "$.messages", "array<variant>"))
     return parsed.select("*", msgs.alias("messages"))
 
 
 def messages_code() -> Column:
     """record_not_object, messages_not_list, message_count or NULL (for valid lines)."""
-    rec, msgs = F.col("record"), F.col("messages")
-    return (F.when(~is_object(rec), F.lit("record_not_object"))
+    msgs = F.col("messages")
+    return (F.when(~F.col("record_is_object"), F.lit("record_not_object"))
             .when(msgs.isNull(), F.lit("messages_not_list"))
             .when(F.size(msgs) != CHECKED_MESSAGES, F.lit("message_count")))
 
