@@ -38,6 +38,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
            "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
 
 
+def _wrapped(value: Column) -> Column:
+    mark = _END_MARK.replace("\u0001", "\\u0001").replace("\u0002", "\\u0002")
+    return F.concat(F.lit("["), value, F.lit(',"' + mark + '"]'))
+
+
 def valid_json(value: Column) -> Column:
     """True when the text is exactly one JSON value.
 
@@ -45,12 +50,21 @@ def valid_json(value: Column) -> Column:
     wrapped as ``[<line>,"<mark>"]``: trailing text breaks the array or adds elements, and the
     line is valid only if the array has exactly two elements, the second being the mark.
     """
-    wrapped = F.concat(F.lit("["), value, F.lit(',"' + _END_MARK.replace("\u0001", "\\u0001")
-                                                   .replace("\u0002", "\\u0002") + '"]'))
-    arr = F.from_json(wrapped, "array<string>", _STRICT)
+    arr = F.from_json(_wrapped(value), "array<string>", _STRICT)
     return F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARK)), F.lit(False))
 
 
+def parsed_wrapped(value: Column) -> Column:
+    """The wrapped line as a VARIANT (NULL when the VARIANT parser refuses it)."""
+    return F.try_parse_json(_wrapped(value))
+
+
+def wrapped_ok(wv: Column) -> Column:
+    """The VARIANT of the wrapped line holds exactly the value and the mark."""
+    return (wv.isNotNull() & F.try_variant_get(wv, "$[2]", "variant").isNull()
+            & F.coalesce(F.try_variant_get(wv, "$[1]", "string") == F.lit(_END_MARK), F.lit(False)))
+
+
 def kind(v: Column) -> Column:
     """Top-level JSON type of a variant: OBJECT, ARRAY, STRING, BIGINT, ..., or NULL."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
@@ -73,13 +87,18 @@ def string_field(v: Column, name: str) -> Column:
 
 def parse(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, value, valid, record, messages) for scanned non-blank lines."""
-    valid = valid_json(F.col("value"))
-    parsed = lines.select("file_name", "line_no", "value", valid.alias("valid"))
-    record = F.when(F.col("valid"), F.try_parse_json(F.col("value")))
+    # One VARIANT parse of the wrapped line gives both validity and the record. The stricter
+    # text check runs only when that parse fails (NaN and Infinity are valid but not VARIANT).
+    wrapped = lines.select("file_name", "line_no", "value", parsed_wrapped(F.col("value")).alias("wv"))
+    ok = wrapped_ok(F.col("wv"))
+    parsed = wrapped.select("file_name", "line_no", "value", ok.alias("ok"), "wv").select(
+        "file_name", "line_no", "value",
+        F.when(F.col("ok"), F.lit(True)).otherwise(valid_json(F.col("value"))).alias("valid"),
+        F.when(F.col("ok"), F.try_variant_get(F.col("wv"), "$[0]", "variant")).alias("record"))
     # A valid, stripped JSON text is an object exactly when it starts with '{'; this avoids
     # computing the schema of the whole record just to learn its top-level type.
     record_is_object = F.col("valid") & F.col("record").isNotNull() & (F.left(F.col("value"), F.lit(1)) == "{")
-    parsed = parsed.select("*", record.alias("record"), record_is_object.alias("record_is_object"))
+    parsed = parsed.select("*", record_is_object.alias("record_is_object"))
     msgs = F.when(F.col("record_is_object"),
                   F.try_variant_get(F.col("record"), "$.messages", "array<variant>"))
     return parsed.select("*", msgs.alias("messages"))
