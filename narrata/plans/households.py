@@ -216,21 +216,28 @@ def convert(df: DataFrame, dataset_path: str, report_path: str,
             system_prompt: str = H.SYSTEM_PROMPT) -> Conversion:
     """Write the chat dataset (JSON lines, replacing earlier output) and the missing-value report.
 
-    The profile is one aggregate over the raw rows (taken before cleaning); it also yields the
-    input row count. The number of written lines is observed on the write itself, so the
-    reconciliation costs no extra pass. A mismatch raises.
+    The input is read once: the missing-value counts of the raw columns (taken before cleaning)
+    and the input row count are observed on the raw rows, and the written line count on the
+    output, all during the single write. The report is built from the observed counts, one
+    number per column. A mismatch between input rows and written lines raises.
     """
-    profile = C.missing_profile(df).cache()
+    spark = df.sparkSession
+    names = df.columns
+    raw_obs, out_obs = Observation("raw_rows"), Observation("written")
+    metrics = [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(C.is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(names)]
+    observed = df.observe(raw_obs, *metrics)
+    records = chat_records(observed, system_prompt)
+    write_text(records.observe(out_obs, F.count(F.lit(1)).alias("n")), "record", dataset_path)
+    counts = raw_obs.get
+    written = int(out_obs.get["n"])
+    input_rows = int(counts["__rows"])
+    profile_rows = [(n, i + 1, int(counts[f"m{i}"])) for i, n in enumerate(names) if counts[f"m{i}"]]
+    profile = spark.createDataFrame(profile_rows, "column_name string, position int, n_missing bigint")
     write_ordered_text(C.missing_report(profile), "text", "line_no", report_path)
-    input_rows = df.count()
-    records = chat_records(df, system_prompt)
-    obs = Observation("written")
-    write_text(records.observe(obs, F.count(F.lit(1)).alias("n")), "record", dataset_path)
-    written = int(obs.get["n"])
-    profile.unpersist()
     if written != input_rows:
         raise RuntimeError(f"wrote {written} chat records for {input_rows} input rows")
-    return Conversion(records, dataset_path, report_path, input_rows, written)
+    return Conversion(chat_records(df, system_prompt), dataset_path, report_path, input_rows, written)
 
 
 def write_chat_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,7 +258,7 @@ def table_to_chat(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "record")
 
 
-# --- reference SQL (DuckDB dialect) for the column-level jobs, used by the tests ----------------
+# --- DuckDB SQL stating the results of the column-level jobs, used by the tests ---------------
 
 def _sql_fill(name: str) -> str:
     t = H.survey_type(name)

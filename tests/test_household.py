@@ -1,4 +1,4 @@
-"""Household cleaning and narration: reference SQL, worked examples and column-level cases."""
+"""Household cleaning and narration: DuckDB SQL, a fully known example and column-level cases."""
 
 import math
 
@@ -45,7 +45,7 @@ def _rows(records, cols):
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     base = request.getfixturevalue(folder)
     query, sql = SQL_CASES[name]
     got = query(spark, base)
@@ -66,7 +66,7 @@ def _one_household(spark, **values):
 
 
 def test_worked_example(spark):
-    # The documented example household (invented values of a public example).
+    # A made-up household whose four texts are known word for word.
     flags = {n: 2 for n, _ in H.MOVABLE_ASSETS + H.FIXED_ASSETS}
     livestock = {n: 0 for n, _ in H.LIVESTOCK}
     df = _one_household(

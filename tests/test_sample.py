@@ -1,7 +1,5 @@
 """Balanced sampling: exact per-label sizes, repeatability, independence of partitioning."""
 
-from pyspark.sql import functions as F
-
 from narrata.operators import sample as S
 from narrata.plans import chat_lines as CL
 
@@ -17,7 +15,9 @@ def test_exact_sizes_and_repeatable(spark, odd):
     sizes = {r.label: r["count"] for r in a.groupBy("label").count().collect()}
     assert sizes == {k: min(100, v) for k, v in avail.items()}
     b = S.balanced_sample(_kept(spark, odd, 7), 100)
-    key = lambda df: sorted((r.file_name, r.line_no) for r in df.collect())
+
+    def key(df):
+        return sorted((r.file_name, r.line_no) for r in df.collect())
     assert key(a) == key(b)
     c = S.balanced_sample(kept, 100, seed=7)
     assert key(a) != key(c)
@@ -73,4 +73,3 @@ def test_bernoulli_sample_within_tolerance(spark, odd):
             assert got[k] == n
         else:
             assert abs(got.get(k, 0) - 100) <= 40
-    assert F is not None
