@@ -85,14 +85,18 @@ def string_field(v: Column, name: str) -> Column:
     return F.when(kind(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, value, valid, record, messages) for scanned non-blank lines."""
+def parse(lines: DataFrame, carry=()) -> DataFrame:
+    """(file_name, line_no, value, valid, record, messages) for scanned non-blank lines.
+
+    Columns named in ``carry`` are passed through unchanged.
+    """
+    keep = ["file_name", "line_no", "value", *carry]
     # One VARIANT parse of the wrapped line gives both validity and the record. The stricter
     # text check runs only when that parse fails (NaN and Infinity are valid but not VARIANT).
-    wrapped = lines.select("file_name", "line_no", "value", parsed_wrapped(F.col("value")).alias("wv"))
+    wrapped = lines.select(*keep, parsed_wrapped(F.col("value")).alias("wv"))
     ok = wrapped_ok(F.col("wv"))
-    parsed = wrapped.select("file_name", "line_no", "value", ok.alias("ok"), "wv").select(
-        "file_name", "line_no", "value",
+    parsed = wrapped.select(*keep, ok.alias("ok"), "wv").select(
+        *keep,
         F.when(F.col("ok"), F.lit(True)).otherwise(valid_json(F.col("value"))).alias("valid"),
         F.when(F.col("ok"), F.try_variant_get(F.col("wv"), "$[0]", "variant")).alias("record"))
     # A valid, stripped JSON text is an object exactly when it starts with '{'; this avoids

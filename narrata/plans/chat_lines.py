@@ -23,8 +23,11 @@ TABLE = "chat_lines"
 
 
 def chat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lines table, hash-spread over the cores when it arrives in too few splits."""
-    return spread(read_table(spark, base_dir, TABLE), "file_name")
+    """The lines table, hash-spread over the cores when it arrives in too few splits.
+
+    The spread hashes the full line key, so one very large file is still cut across tasks.
+    """
+    return spread(read_table(spark, base_dir, TABLE), "file_name", "line_no")
 
 
 def analysed_of(lines: DataFrame) -> DataFrame:

@@ -357,13 +357,19 @@ def _record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Converted records written to the shared folder and read back as a lines table.
 
     Reading the written records cuts the lineage, so the checks run on the records as stored
-    and the optimizer does not have to carry the narrative expressions into the checks.
+    and the optimizer does not have to carry the narrative expressions into the checks. The
+    input decile rides through the same projection as an extra key, so checking it back needs
+    no join. (A missing decile arrives as the fill value -1, which no extracted label equals.)
     """
     path = scratch_path(spark, "converted-records")
-    (chat_records(households(spark, base_dir)).select("row_id", "record")
+    raw = households(spark, base_dir).withColumn("input_decile", F.col(H.DECILE_COLUMN))
+    texts = H.narrate(cleaned(spread(raw, "row_id")), keys=("row_id", "input_decile"))
+    msgs = chat_messages(F.lit(H.SYSTEM_PROMPT), F.col("user_content"), F.col("assistant_content"))
+    (texts.select("row_id", "input_decile", chat_record_json(msgs).alias("record"))
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).select(F.lit("households").alias("file_name"),
-                                           F.col("row_id").alias("line_no"), F.col("record").alias("line"))
+                                           F.col("row_id").alias("line_no"), F.col("record").alias("line"),
+                                           "input_decile")
 
 
 def leak_audit_ignoring_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,12 +389,17 @@ def leak_audit_ignoring_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Does reading the decile back from each converted record give the input decile?"""
-    from narrata.plans.chat_lines import analysed_of
-    labels = analysed_of(_record_lines(spark, base_dir)).select(
-        F.col("line_no").alias("row_id"), "label")
-    raw = households(spark, base_dir).select("row_id", F.col(H.DECILE_COLUMN).alias("decile"))
-    j = raw.join(labels, "row_id", "left")
+    """Does reading the decile back from each converted record give the input decile?
+
+    The records are written without surrounding white space, so the stored line is the value
+    the validator parses; the input decile is carried in the same row.
+    """
+    from narrata.operators import validate as V
+    lines = _record_lines(spark, base_dir)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    p = V.parse(lines.select("file_name", "line_no", F.col("line").alias("value"), "input_decile"),
+                carry=("input_decile",))
+    j = p.select(F.col("input_decile").alias("decile"), V.extract_label().alias("label"))
     in_range = F.col("decile").between(1, 10)
     return j.agg(
         F.count(F.lit(1)).alias("records"),

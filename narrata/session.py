@@ -67,7 +67,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/narrata/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """Hash-partition a scan that arrived in fewer partitions than the cluster has cores.
 
     Large inputs are split by the file reader and pass through untouched (no shuffle). A small
@@ -78,4 +78,4 @@ def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = N
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
