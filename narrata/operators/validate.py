@@ -10,6 +10,8 @@ control characters inside strings, NaN/Infinity and repeated keys (last wins) ac
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -205,9 +207,12 @@ def extract_label() -> Column:
     return F.when(usable, digits.try_cast("int"))
 
 
-def analyse(lines: DataFrame) -> DataFrame:
-    """Every per-line check of scanned lines; callers select what they need."""
-    p = parse(lines)
+def analyse(lines: DataFrame, carry=()) -> DataFrame:
+    """Every per-line check of scanned lines; callers select what they need.
+
+    Columns named in ``carry`` are passed through unchanged.
+    """
+    p = parse(lines, carry)
     per_msg = []
     for i in range(CHECKED_MESSAGES):
         present = F.col("messages").isNotNull() & (F.size(F.col("messages")) > i)
@@ -215,12 +220,16 @@ def analyse(lines: DataFrame) -> DataFrame:
                     F.when(present & is_object(_message(i)), content_code(i)).alias(f"content_code_{i}"),
                     present.alias(f"present_{i}")]
     text = F.when(F.col("messages").isNotNull(), message_text())
-    return p.select(
-        "file_name", "line_no", "value", "valid", "messages",
+    checked = p.select(
+        "file_name", "line_no", "value", *carry, "valid", "messages",
         F.when(F.col("valid"), messages_code()).alias("messages_code"),
         F.when(F.col("messages").isNotNull(), F.size("messages")).alias("n_messages"),
         *per_msg, text.alias("text"),
         token_estimate().alias("tokens"), extract_label().alias("label"))
+    # Counting the analysed lines also keeps later filters on derived columns (valid, label)
+    # above this point: the optimizer would otherwise copy the whole parse into a pushed-down
+    # filter, repeating it, possibly below a repartition where fewer tasks run it.
+    return checked.observe(f"analysed-lines-{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("lines"))
 
 
 def _finding(code: Column, index: Column | None = None, detail: Column | None = None) -> Column:

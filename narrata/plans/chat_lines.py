@@ -197,9 +197,9 @@ def _kept_raw(lines: DataFrame) -> DataFrame:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = lines.where(~is_blank(F.col("line"))).select(
         "file_name", "line_no", "line", strip_ws(F.col("line")).alias("value"))
-    a = V.analyse(raw.select("file_name", "line_no", "value"))
-    return (a.select("file_name", "line_no", "label").where(F.col("label").between(1, S.STRATA))
-            .join(raw.select("file_name", "line_no", "line"), ["file_name", "line_no"]))
+    a = V.analyse(raw, carry=("line",))
+    return (a.select("file_name", "line_no", "label", "line")
+            .where(F.col("label").between(1, S.STRATA)))
 
 
 def filter_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
