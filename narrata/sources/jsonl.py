@@ -13,6 +13,9 @@ from pyspark.sql.window import Window
 
 from narrata.functions.text import is_blank, strip_ws
 
+# At most this many input splits are broadcast as a line-offset table (about 150 bytes each).
+MAX_BROADCAST_SPLITS = 100_000
+
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines of a (file_name, line_no, line) table, stripped, as (file_name, line_no, value).
@@ -39,6 +42,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     w = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file_name", "block_start", "first_mid",
                            F.coalesce(F.sum("n").over(w), F.lit(0)).alias("lines_before"))
+    # One row per input split. When the number of splits is small enough (bounded by the
+    # partitions plus the files, both known before running), the table is broadcast and the
+    # text is never shuffled; otherwise Spark joins on the split key.
+    bound = raw.rdd.getNumPartitions() + len(raw.inputFiles())
+    if bound <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return (raw.join(splits, ["file_name", "block_start"])
             .select("file_name",
                     (F.col("lines_before") + F.col("mid") - F.col("first_mid") + 1).alias("line_no"),
