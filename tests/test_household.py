@@ -146,3 +146,71 @@ def test_conversion_properties(spark, odd):
     check = HH.label_roundtrip_check(spark, odd).first()
     assert check.mismatched == 0
     assert check.records == raw.count()
+
+
+def _brute_sentences(r):
+    """Plain-Python statement of the subsidy, asset and reasoning rules for one raw row."""
+    def flag(v):
+        return v is not None and v == 1
+    subs = [t for col, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_LABELS)
+            if r[col] is not None and r[col].strip(WS).upper() == "YA"]
+    short = [t for col, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_SHORT_LABELS)
+             if r[col] is not None and r[col].strip(WS).upper() == "YA"]
+    movable = [t for col, t in H.MOVABLE_ASSETS if flag(r[col])]
+    fixed = [t for col, t in H.FIXED_ASSETS if flag(r[col])]
+    subsidy = ("Keluarga ini tercatat sebagai " + " dan ".join(subs) + ".") if subs else H.NO_SUBSIDY
+    mov = ("Aset bergerak yang dimiliki: " + ", ".join(movable) + ".") if movable else H.NO_MOVABLE
+    fix = ("Memiliki aset tidak bergerak berupa: " + ", ".join(fixed) + ".") if fixed else H.NO_FIXED
+    parts = []
+    n = r[H.SIZE_COLUMN]
+    if n is not None and n != -1:
+        if n >= 6:
+            parts.append(f"Jumlah anggota keluarga yang besar ({n} orang) mengindikasikan beban "
+                         "ketergantungan tinggi yang menekan kapasitas ekonomi rumah tangga.")
+        elif n <= 2:
+            parts.append(f"Keluarga kecil ({n} orang) memiliki beban ketergantungan rendah yang "
+                         "mendukung efisiensi pengeluaran.")
+        else:
+            parts.append(f"Komposisi keluarga ({n} orang) tergolong sedang dengan beban "
+                         "ketergantungan yang moderat.")
+    parts.append(("Tercatatnya keluarga sebagai " + " dan ".join(short)
+                  + " menunjukkan pengakuan formal sebagai kelompok rentan/miskin.") if short
+                 else H.REASON_NO_SUBSIDY)
+    m, f = len(movable), len(fixed)
+    if m == 0 and f == 0:
+        parts.append(H.REASON_NO_ASSETS)
+    elif m + f >= 4:
+        parts.append(f"Kepemilikan aset yang relatif beragam ({m} aset bergerak, {f} aset tidak "
+                     "bergerak) berkontribusi positif terhadap skor kesejahteraan.")
+    else:
+        parts.append(f"Kepemilikan aset terbatas ({m} aset bergerak, {f} aset tidak bergerak) "
+                     "menunjukkan akumulasi kekayaan yang masih rendah.")
+    return subsidy, mov, fix, " ".join(parts)
+
+
+WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace()) + "\x1c\x1d\x1e\x1f"
+
+
+def test_sentences_match_brute_force(spark, odd):
+    raw = {r.row_id: r.asDict() for r in HH.households(spark, odd).collect()}
+    flags = {r.row_id: r for r in HH.flag_list(spark, odd).collect()}
+    reasons = {r.row_id: r.text for r in HH.reasoning_text(spark, odd).collect()}
+    bad = []
+    for rid, r in raw.items():
+        subsidy, mov, fix, reasoning = _brute_sentences(r)
+        got = flags[rid]
+        if (got.subsidy_sentence, got.movable_sentence, got.fixed_sentence, reasons[rid]) != \
+                (subsidy, mov, fix, reasoning):
+            bad.append(rid)
+    assert bad == []
+
+
+def test_place_names_match_python_title(spark, odd):
+    raw = HH.households(spark, odd)
+    for col in H.PLACE_COLUMNS:
+        got = HH.title_case(spark, odd).select("row_id", F.col(col).alias("t"))
+        pairs = raw.select("row_id", F.col(col).alias("v")).join(got, "row_id").distinct().collect()
+        for r in pairs:
+            v = r.v if r.v is not None else H.TEXT_FILL
+            s = v.strip(WS) or H.PLACE_DEFAULTS[col]
+            assert r.t == (s if s == H.TEXT_FILL else s.title()), (col, v)
