@@ -22,10 +22,12 @@ EXPECTED_ROLES = ("system", "user", "assistant")
 CHECKED_MESSAGES = 3
 
 # Leak patterns: region codes such as 35.73 or 35.73.03.1011, 16-digit card numbers, and long
-# digit runs (raw account numbers). Digits and word boundaries are Unicode-aware.
-REGION_CODE_PATTERN = r"(?U)\b\d{2}\.\d{2}(?:\.\d{2,5})?\b"
-ID16_PATTERN = r"(?U)\b\d{16}\b"
-LONG_DIGITS_PATTERN = r"(?U)(?<!PLN-)\b\d{8,}\b"
+# digit runs (raw account numbers), each with a word boundary at both ends. Digits and word
+# boundaries are Unicode-aware. The leading boundary is checked after the first digit
+# ("a digit not preceded by a word character"), so the scan starts on a cheap digit test.
+REGION_CODE_PATTERN = r"(?U)\d(?<!\w\d)\d\.\d{2}(?:\.\d{2,5})?\b"
+ID16_PATTERN = r"(?U)\d(?<!\w\d)\d{15}\b"
+LONG_DIGITS_PATTERN = r"(?U)\d(?<!\w\d)(?<!PLN-\d)\d{7,}\b"
 # The label marker at the end of the assistant message.
 LABEL_PATTERN = r"(?iU)Desil Nasional:\s*(\d+)"
 
