@@ -418,3 +418,18 @@ def convert_then_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
     lines = read_numbered_lines(spark, result.dataset_path)
     return validate_dataset(lines, f"{root}/findings").summary
+
+
+def convert_then_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Convert all households, then draw the balanced decile sample from the written dataset.
+
+    This is the documented end-to-end use: the sampler reads the converter's JSON lines back,
+    extracts each record's decile from the assistant marker, and writes an equal quota per
+    decile in a seeded shuffled order. Returns (position, label, line) of the written sample.
+    """
+    from narrata.plans.chat_lines import sample_dataset
+    from narrata.sources.jsonl import read_numbered_lines
+    root = scratch_path(spark, "convert-then-sample")
+    result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
+    sampled = sample_dataset(read_numbered_lines(spark, result.dataset_path), f"{root}/sample")
+    return sampled.sample.select("position", "label", "line")
