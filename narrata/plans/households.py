@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 
 from narrata.functions.text import strip_ws
 from narrata.operators import clean as C
+from narrata.operators import validate as V
 from narrata.operators.chat import chat_messages, chat_record_json
+from narrata.operators.narrate import text_or_default as text_or_default_col
+from narrata.plans.chat_lines import analysed_of, sample_dataset, validate_dataset
 from narrata.presets import household as H
 from narrata.session import scratch_path, spread
-from narrata.sources.jsonl import write_ordered_text, write_text
+from narrata.sources.jsonl import read_numbered_lines, write_ordered_text, write_text
 from narrata.sources.tables import read_table
 
 TABLE = "households"
@@ -106,9 +109,8 @@ def decode_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_or_default(spark: SparkSession, base_dir: str) -> DataFrame:
-    from narrata.operators.narrate import text_or_default as tod
     return _clean(spark, base_dir).select(
-        "row_id", *[tod(F.col(n), H.PLACE_DEFAULTS[n]).alias(n) for n in H.PLACE_COLUMNS])
+        "row_id", *[text_or_default_col(F.col(n), H.PLACE_DEFAULTS[n]).alias(n) for n in H.PLACE_COLUMNS])
 
 
 def title_case(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,8 +380,6 @@ def leak_audit_ignoring_score(spark: SparkSession, base_dir: str) -> DataFrame:
     The score line (two digits, a dot, two digits) always matches the region-code pattern;
     dropping it leaves the findings that point at real identifiers or place names.
     """
-    from narrata.operators import validate as V
-    from narrata.plans.chat_lines import analysed_of
     a = analysed_of(_record_lines(spark, base_dir))
     text = F.regexp_replace(F.col("text"), r"(?m)^Skor Evaluasi:[^\n]*", "")
     leaks = a.where(F.col("messages").isNotNull()).select(
@@ -394,7 +394,6 @@ def label_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     The records are written without surrounding white space, so the stored line is the value
     the validator parses; the input decile is carried in the same row.
     """
-    from narrata.operators import validate as V
     lines = _record_lines(spark, base_dir)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     p = V.parse(lines.select("file_name", "line_no", F.col("line").alias("value"), "input_decile"),
@@ -412,8 +411,6 @@ def label_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def convert_then_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Convert all households, then validate the JSON-lines dataset that was written."""
-    from narrata.plans.chat_lines import validate_dataset
-    from narrata.sources.jsonl import read_numbered_lines
     root = scratch_path(spark, "convert-then-validate")
     result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
     lines = read_numbered_lines(spark, result.dataset_path)
@@ -427,8 +424,6 @@ def convert_then_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     extracts each record's decile from the assistant marker, and writes an equal quota per
     decile in a seeded shuffled order. Returns (position, label, line) of the written sample.
     """
-    from narrata.plans.chat_lines import sample_dataset
-    from narrata.sources.jsonl import read_numbered_lines
     root = scratch_path(spark, "convert-then-sample")
     result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
     sampled = sample_dataset(read_numbered_lines(spark, result.dataset_path), f"{root}/sample")
