@@ -228,7 +228,9 @@ def convert(df: DataFrame, dataset_path: str, report_path: str,
     raw_obs, out_obs = Observation("raw_rows"), Observation("written")
     metrics = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(C.is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(names)]
-    observed = df.observe(raw_obs, *metrics)
+    # Both observations sit in the final stage (after any spread), where Spark applies each
+    # partition's metrics once even when tasks are retried after an executor loss.
+    observed = spread(df, "row_id").observe(raw_obs, *metrics)
     records = chat_records(observed, system_prompt)
     write_text(records.observe(out_obs, F.count(F.lit(1)).alias("n")), "record", dataset_path)
     counts = raw_obs.get
