@@ -75,6 +75,7 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object (NULL and non-objects give false)."""
     return F.coalesce(kind(v) == "OBJECT", F.lit(False))
 
 
@@ -150,6 +151,7 @@ def message_text() -> Column:
 
 
 def leak_columns(text: Column) -> list[Column]:
+    """region_match, id16 and long_digits_match over a message text column."""
     return [F.regexp_substr(text, F.lit(REGION_CODE_PATTERN)).alias("region_match"),
             F.regexp_like(text, F.lit(ID16_PATTERN)).alias("id16"),
             F.regexp_substr(text, F.lit(LONG_DIGITS_PATTERN)).alias("long_digits_match")]

@@ -31,6 +31,7 @@ def chat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysed_of(lines: DataFrame) -> DataFrame:
+    """Every per-line check of a lines table (file_name, line_no, line), non-blank lines only."""
     spark = lines.sparkSession
     # Repeated object keys are legal JSON; the parser must keep the last value, not fail.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -44,15 +45,18 @@ def _analysed(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- scanning and structural checks -----------------------------------------------------------
 
 def jsonl_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-blank chat lines, stripped, with their original line numbers."""
     return scan_lines(chat_lines(spark, base_dir))
 
 
 def check_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each non-blank line is exactly one JSON value."""
     return scan_lines(chat_lines(spark, base_dir)).select(
         "file_name", "line_no", V.valid_json(F.col("value")).alias("valid"))
 
 
 def check_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For valid JSON lines: the messages list length and the first structural code."""
     return (_analysed(spark, base_dir).where("valid")
             .select("file_name", "line_no", F.col("n_messages").cast("int"), F.col("messages_code").alias("code")))
 
@@ -71,10 +75,12 @@ def _per_message(a: DataFrame, code_prefix: str, require_object: bool) -> DataFr
 
 
 def check_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per message 0-2 of each record with a messages list: non-object or wrong-role code."""
     return _per_message(_analysed(spark, base_dir), "role_code", require_object=False)
 
 
 def check_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per object message 0-2: content that is not a string, or absent or blank."""
     return _per_message(_analysed(spark, base_dir), "content_code", require_object=True)
 
 
@@ -84,30 +90,37 @@ def _leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leak_region_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First region-code-like match in the message text of each record."""
     return _leaks(spark, base_dir).select("file_name", "line_no", F.col("region_match").alias("match"))
 
 
 def leak_id16(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the message text of each record holds a bare 16-digit number."""
     return _leaks(spark, base_dir).select("file_name", "line_no", F.col("id16").alias("found"))
 
 
 def leak_long_digits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First run of eight or more digits not directly after the masked-account prefix."""
     return _leaks(spark, base_dir).select("file_name", "line_no", F.col("long_digits_match").alias("match"))
 
 
 def records_of(lines: DataFrame) -> DataFrame:
+    """Ordered findings, their count and the token estimate per non-blank line."""
     return V.validate_records(analysed_of(lines))
 
 
 def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered findings (code, message index, detail) and their count per non-blank line."""
     return records_of(chat_lines(spark, base_dir)).select("file_name", "line_no", "findings", "n_errors")
 
 
 def token_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token estimate per non-blank line: characters of the first user and assistant contents / 4."""
     return _analysed(spark, base_dir).select("file_name", "line_no", "tokens")
 
 
 def token_stats(spark: SparkSession, base_dir: str, limit: int = V.TOKEN_LIMIT) -> DataFrame:
+    """Mean, minimum and maximum token estimate and the records over the limit."""
     a = _analysed(spark, base_dir).select("tokens")
     agg = a.agg(F.count(F.lit(1)).alias("lines"), F.count("tokens").alias("estimated"),
                 F.avg("tokens").alias("tokens_mean"), F.min("tokens").alias("tokens_min"),
@@ -129,14 +142,17 @@ def approx_token_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
 
 
 def error_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first twenty findings in file order, at most three per line."""
     return V.error_digest(records_of(chat_lines(spark, base_dir)))
 
 
 def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record count, total findings and pass or fail."""
     return V.summary(records_of(chat_lines(spark, base_dir))).select("records", "errors", "passed")
 
 
 def preview_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded preview of five of the first thousand lines, one row per message."""
     return V.preview(_analysed(spark, base_dir))
 
 
@@ -184,10 +200,12 @@ def labelled_of(lines: DataFrame) -> DataFrame:
 
 
 def extract_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The national decile read back from each record's assistant marker."""
     return labelled_of(chat_lines(spark, base_dir)).select("file_name", "line_no", "label")
 
 
 def kept_of(lines: DataFrame) -> DataFrame:
+    """Lines whose extracted decile is 1-10, with file, line number and label."""
     return labelled_of(lines).where(F.col("label").between(1, S.STRATA))
 
 
@@ -203,6 +221,7 @@ def _kept_raw(lines: DataFrame) -> DataFrame:
 
 
 def filter_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tallies of lines read, blank, skipped and kept by the decile filter."""
     lines = chat_lines(spark, base_dir)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     scanned = lines.select("file_name", "line_no", strip_ws(F.col("line")).alias("value"),
@@ -217,25 +236,30 @@ def filter_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept lines per decile."""
     return S.label_counts(kept_of(chat_lines(spark, base_dir))).select(
         F.col("label").cast("int"), F.col("records").cast("bigint"))
 
 
 def stratum_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deciles whose available lines fall below the per-decile quota, absent ones included."""
     counts = S.label_counts(kept_of(chat_lines(spark, base_dir)))
     return S.shortfall(counts, S.quota())
 
 
 def balanced_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exactly min(quota, available) lines per decile, uniform and repeatable."""
     kept = kept_of(chat_lines(spark, base_dir)).select("file_name", "line_no", "label")
     return S.balanced_sample(kept, S.quota())
 
 
 def shuffle_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The balanced sample with a seeded shuffled position."""
     return S.shuffled_positions(balanced_sample(spark, base_dir))
 
 
 def approx_balanced_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kept line chosen independently with its decile's rate min(1, quota / available)."""
     kept = kept_of(chat_lines(spark, base_dir)).select("file_name", "line_no", "label")
     return S.bernoulli_sample(kept, S.quota())
 
@@ -276,6 +300,7 @@ def sample_dataset(lines: DataFrame, dataset_path: str, total: int = S.TOTAL, st
 
 
 def balanced_decile_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw, write (in position order) and check the balanced sample; returns the sample."""
     result = sample_dataset(chat_lines(spark, base_dir), scratch_path(spark, "balanced-sample"))
     result.shortfall.collect()
     result.check.collect()
@@ -283,6 +308,7 @@ def balanced_decile_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw and write the balanced sample, re-read it and check the per-decile counts."""
     result = sample_dataset(chat_lines(spark, base_dir), scratch_path(spark, "balanced-sample"))
     return result.check
 

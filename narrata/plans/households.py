@@ -28,6 +28,7 @@ TABLE = "households"
 
 
 def households(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The household table under ``base_dir``."""
     return read_table(spark, base_dir, TABLE)
 
 
@@ -61,20 +62,24 @@ def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The household table without the region codes and the address."""
     return C.drop_columns(households(spark, base_dir), H.POLICY.drop)
 
 
 def pii_hash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The card-number pseudonym of every household row."""
     return households(spark, base_dir).select(
         "row_id", C.hash_pseudonym(F.col(H.CARD_COLUMN), "NKK-").alias("nkk_pseudonym"))
 
 
 def pii_mask(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The masked electricity account of every household row."""
     return households(spark, base_dir).select(
         "row_id", C.mask_keep_last(F.col(H.ACCOUNT_COLUMN), "PLN-").alias("pln_masked"))
 
 
 def pii_redact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The redaction token that replaces every person name."""
     return households(spark, base_dir).select(
         "row_id", C.redact(H.POLICY.redact[H.NAME_COLUMN]).alias("name_redacted"))
 
@@ -85,6 +90,7 @@ def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The missing-value profile rendered as the fixed-format report lines."""
     return C.missing_report(C.missing_profile(households(spark, base_dir)))
 
 
@@ -104,76 +110,93 @@ def pseudonym_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- narration parts --------------------------------------------------------------------------
 
 def decode_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The codebook label of each of the eleven coded housing columns."""
     return _clean(spark, base_dir).select(
         "row_id", *[H.label(n).alias(f"{n}_label") for n in H.CODEBOOKS])
 
 
 def text_or_default(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stripped place names with a default phrase for blank ones."""
     return _clean(spark, base_dir).select(
         "row_id", *[text_or_default_col(F.col(n), H.PLACE_DEFAULTS[n]).alias(n) for n in H.PLACE_COLUMNS])
 
 
 def title_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place names as the narrative prints them: stripped, defaulted, title-cased."""
     return _clean(spark, base_dir).select("row_id", *[H.place(n).alias(n) for n in H.PLACE_COLUMNS])
 
 
 def quantity_phrase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Household size and floor area phrases."""
     return _parts(spark, base_dir).select("row_id", "size_phrase", "area_phrase")
 
 
 def flag_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subsidy, movable-asset and fixed-asset sentences."""
     return _parts(spark, base_dir).select("row_id", "subsidy_sentence", "movable_sentence",
                                           "fixed_sentence")
 
 
 def count_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The livestock sentence."""
     return _parts(spark, base_dir).select("row_id", "livestock_sentence")
 
 
 def conditional_sentence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lighting and cooking-fuel sentences, chosen by raw code."""
     return _parts(spark, base_dir).select("row_id", "lighting_sentence", "fuel_sentence")
 
 
 def flag_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owned movable and fixed assets per household."""
     return _parts(spark, base_dir).select("row_id", "movable_count", "fixed_count")
 
 
 def threshold_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size band and asset tier per household."""
     return _parts(spark, base_dir).select(
         "row_id", "size_band", H.asset_tier(F.col("movable_count"), F.col("fixed_count")).alias("asset_tier"))
 
 
 def format_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The score and decile texts of the assistant message."""
     return _parts(spark, base_dir).select("row_id", "score_text", "decile_text")
 
 
 # --- paragraphs and messages ----------------------------------------------------------------
 
 def narrate_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The demographics-and-location paragraph."""
     return _paragraphs(spark, base_dir).select("row_id", F.col("demographics").alias("text"))
 
 
 def narrate_housing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The housing paragraph."""
     return _paragraphs(spark, base_dir).select("row_id", F.col("housing").alias("text"))
 
 
 def narrate_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assets-and-livestock paragraph."""
     return _paragraphs(spark, base_dir).select("row_id", F.col("assets").alias("text"))
 
 
 def reasoning_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rule-based reasoning text."""
     return _paragraphs(spark, base_dir).select("row_id", F.col("reasoning").alias("text"))
 
 
 def analysis_bullets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three paragraphs as the assistant's labelled analysis bullets."""
     return _paragraphs(spark, base_dir).select("row_id", H.analysis_bullets().alias("text"))
 
 
 def user_prompt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user message."""
     return _paragraphs(spark, base_dir).select("row_id", H.user_prompt().alias("text"))
 
 
 def assistant_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assistant message."""
     return _paragraphs(spark, base_dir).select("row_id", H.assistant_response().alias("text"))
 
 
@@ -183,6 +206,7 @@ def narrated(df: DataFrame) -> DataFrame:
 
 
 def narrate_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User and assistant texts of every household row."""
     return narrated(households(spark, base_dir))
 
 
@@ -198,6 +222,7 @@ def chat_records(df: DataFrame, system_prompt: str = H.SYSTEM_PROMPT) -> DataFra
 
 
 def chat_pack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three-message chat record of every household row."""
     return chat_records(households(spark, base_dir)).select("row_id", "messages")
 
 

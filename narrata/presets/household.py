@@ -202,6 +202,7 @@ DIVERSE_ASSETS = 4
 
 
 def c(name: str) -> Column:
+    """A column of the cleaned table."""
     return F.col(name)
 
 
@@ -211,43 +212,52 @@ def place(name: str) -> Column:
 
 
 def size_phrase() -> Column:
+    """'<n> orang', or the unknown-size phrase for a missing size."""
     return integer_phrase(c(SIZE_COLUMN), " orang", SIZE_UNKNOWN, c(SIZE_COLUMN) == NUMERIC_FILL)
 
 
 def area_phrase() -> Column:
+    """'<a> meter persegi' (area truncated), or the unrecorded-area phrase."""
     return integer_phrase(c(AREA_COLUMN), " meter persegi", AREA_UNKNOWN,
                           c(AREA_COLUMN) == float(NUMERIC_FILL), positive_only=True)
 
 
 def label(name: str) -> Column:
+    """Codebook label of a coded column, 'tidak diketahui' when unknown."""
     return decode(c(name), CODEBOOKS[name], UNKNOWN_LABEL)
 
 
 def subsidy_set(name: str) -> Column:
+    """True when the subsidy flag, stripped and upper-cased, is 'YA'."""
     return F.upper(strip_ws(c(name))) == SUBSIDY_YES
 
 
 def subsidy_sentence() -> Column:
+    """The subsidy sentence of the demographics paragraph."""
     items = [(subsidy_set(n), F.lit(t)) for n, t in zip(SUBSIDY_COLUMNS, SUBSIDY_LABELS)]
     return joined_list(items, " dan ", "Keluarga ini tercatat sebagai ", ".", NO_SUBSIDY)
 
 
 def movable_sentence() -> Column:
+    """The movable-assets sentence."""
     items = [(c(n) == 1, F.lit(t)) for n, t in MOVABLE_ASSETS]
     return joined_list(items, ", ", "Aset bergerak yang dimiliki: ", ".", NO_MOVABLE)
 
 
 def fixed_sentence() -> Column:
+    """The fixed-assets sentence."""
     items = [(c(n) == 1, F.lit(t)) for n, t in FIXED_ASSETS]
     return joined_list(items, ", ", "Memiliki aset tidak bergerak berupa: ", ".", NO_FIXED)
 
 
 def livestock_sentence() -> Column:
+    """The livestock sentence."""
     items = [(c(n) > 0, F.concat(c(n).cast("string"), F.lit(f" ekor {t}"))) for n, t in LIVESTOCK]
     return joined_list(items, ", ", "Hewan ternak yang dimiliki: ", ".", NO_LIVESTOCK)
 
 
 def lighting_sentence() -> Column:
+    """The lighting sentence, chosen by the raw lighting code."""
     code = c("sumber_penerangan_utama")
     light, power = label("sumber_penerangan_utama"), label("daya_terpasang")
     return first_match(
@@ -258,6 +268,7 @@ def lighting_sentence() -> Column:
 
 
 def fuel_sentence() -> Column:
+    """The cooking-fuel sentence, chosen by the raw fuel code."""
     code = c("bahan_bakar_utama_memasak")
     return F.when(code == 0, F.lit(NO_COOKING)).otherwise(
         F.concat(F.lit("Bahan bakar utama untuk memasak adalah "), label("bahan_bakar_utama_memasak"),
@@ -265,30 +276,36 @@ def fuel_sentence() -> Column:
 
 
 def movable_count() -> Column:
+    """Number of movable-asset flags equal to 1."""
     return count_true([c(n) == 1 for n, _ in MOVABLE_ASSETS])
 
 
 def fixed_count() -> Column:
+    """Number of fixed-asset flags equal to 1."""
     return count_true([c(n) == 1 for n, _ in FIXED_ASSETS])
 
 
 def size_band() -> Column:
+    """'large', 'small' or 'medium' by household size; NULL when the size is missing."""
     n = c(SIZE_COLUMN)
     return F.when(n != NUMERIC_FILL, first_match(
         [(n >= LARGE_FAMILY, F.lit("large")), (n <= SMALL_FAMILY, F.lit("small"))], F.lit("medium")))
 
 
 def asset_tier(movable: Column, fixed: Column) -> Column:
+    """'none', 'diverse' or 'limited' by owned asset counts."""
     return first_match([((movable == 0) & (fixed == 0), F.lit("none")),
                         (movable + fixed >= DIVERSE_ASSETS, F.lit("diverse"))], F.lit("limited"))
 
 
 def score_text() -> Column:
+    """The score with two decimals, or 'tidak tersedia' when missing."""
     s = c(SCORE_COLUMN)
     return F.when(s == float(NUMERIC_FILL), F.lit(NOT_AVAILABLE)).otherwise(fixed2(s))
 
 
 def decile_text() -> Column:
+    """The decile as text, or 'tidak tersedia' when missing."""
     d = c(DECILE_COLUMN)
     return F.when(d == NUMERIC_FILL, F.lit(NOT_AVAILABLE)).otherwise(d.cast("string"))
 
@@ -374,11 +391,13 @@ def paragraphs(parts: DataFrame, keys=("row_id",)) -> DataFrame:
 
 
 def analysis_bullets() -> Column:
+    """The three paragraphs as labelled bullet lines."""
     return F.concat_ws("\n", *[F.concat(F.lit(b), c(p)) for b, p in
                                zip(BULLETS, ("demographics", "housing", "assets"))])
 
 
 def user_prompt() -> Column:
+    """Title and the three paragraphs under bracketed headings."""
     return F.concat(
         F.lit(f"{USER_TITLE}\n\n{HEADINGS[0]}\n"), c("demographics"),
         F.lit(f"\n\n{HEADINGS[1]}\n"), c("housing"),
@@ -386,6 +405,7 @@ def user_prompt() -> Column:
 
 
 def assistant_response() -> Column:
+    """Analysis bullets, reasoning, then the score and decile lines."""
     return F.concat(
         F.lit(f"{ANALYSIS_TITLE}\n"), analysis_bullets(),
         F.lit(f"\n\n{REASONING_PREFIX}"), c("reasoning"),

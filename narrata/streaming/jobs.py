@@ -26,6 +26,7 @@ EXPORTS_SCHEMA = ("export_id BIGINT, file_name STRING, encoding STRING, exported
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over a folder that Parquet files land in."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -53,6 +54,7 @@ def label_histogram_stream(lines: DataFrame) -> DataFrame:
 
 def start_label_histogram(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
+    """Start the running label histogram; results overwrite ``result_path``."""
     lines = read_landing(spark, landing, LINES_SCHEMA)
     return _start(label_histogram_stream(lines), "label_histogram", _overwrite_to(result_path),
                   checkpoint, "complete", once)
@@ -80,6 +82,7 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 
 def start_validation_summary(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
                              once: bool = True) -> StreamingQuery:
+    """Start the running validation totals; results overwrite ``result_path``."""
     lines = read_landing(spark, landing, LINES_SCHEMA)
     return _start(validation_summary_stream(lines), "validation_summary", _overwrite_to(result_path),
                   checkpoint, "complete", once)
@@ -120,6 +123,7 @@ def start_exports_to_chat(spark: SparkSession, landing: str, output: str, checkp
 
 
 def converted_records(spark: SparkSession, output: str) -> DataFrame:
+    """All chat texts written so far by the streaming converter."""
     return spark.read.parquet(f"{output}/records").select(*EX.KEYS, "user_content", "assistant_content")
 
 
