@@ -54,14 +54,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; created locally only when the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         root = tempfile.mkdtemp(prefix="narrata-checkpoint-")
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:  # a remote (Connect) session has no local SparkContext
+            pass
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Connect) session has no local SparkContext
+        return None
+
+
+def num_partitions(df: DataFrame) -> int | None:
+    """Partitions of the planned scan, or None where the session cannot tell (Spark Connect)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder (not created here)."""
     return f"{checkpoint_root(spark)}/narrata/{name}-{uuid.uuid4().hex[:12]}"
@@ -75,7 +100,8 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     of the per-row text work. Partitioning on a key keeps the split deterministic, so a retried
     task after an executor loss sees exactly the same rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = min_partitions or parallelism(df.sparkSession)
+    current = num_partitions(df)
+    if current is None or current >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)

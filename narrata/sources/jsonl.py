@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from narrata.functions.text import is_blank, strip_ws
+from narrata.session import num_partitions
 
 # At most this many input splits are broadcast as a line-offset table (about 150 bytes each).
 MAX_BROADCAST_SPLITS = 100_000
@@ -45,8 +46,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     # One row per input split. When the number of splits is small enough (bounded by the
     # partitions plus the files, both known before running), the table is broadcast and the
     # text is never shuffled; otherwise Spark joins on the split key.
-    bound = raw.rdd.getNumPartitions() + len(raw.inputFiles())
-    if bound <= MAX_BROADCAST_SPLITS:
+    partitions = num_partitions(raw)
+    if partitions is not None and partitions + len(raw.inputFiles()) <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     return (raw.join(splits, ["file_name", "block_start"])
             .select("file_name",
