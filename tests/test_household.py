@@ -214,3 +214,13 @@ def test_place_names_match_python_title(spark, odd):
             v = r.v if r.v is not None else H.TEXT_FILL
             s = v.strip(WS) or H.PLACE_DEFAULTS[col]
             assert r.t == (s if s == H.TEXT_FILL else s.title()), (col, v)
+
+
+def test_missing_report_format(spark, odd):
+    raw = HH.households(spark, odd)
+    counts = raw.agg(*[F.count_if(C.is_missing(raw, n)).alias(n) for n in raw.columns]).first().asDict()
+    order = sorted(((c, i) for i, c in enumerate(raw.columns) if counts[c]), key=lambda x: (-counts[x[0]], x[1]))
+    expected = ["=== LAPORAN MISSING VALUES (PER KOLOM) ===", ""] + [
+        f"  {c:<45}: {counts[c]:>8} baris" for c, _ in order]
+    got = [r.text for r in HH.missing_report(spark, odd).orderBy("line_no").collect()]
+    assert got == expected
