@@ -269,13 +269,22 @@ def convert(df: DataFrame, dataset_path: str, report_path: str,
     return Conversion(chat_records(df, system_prompt), dataset_path, report_path, input_rows, written)
 
 
+def write_chat_dataset(records: DataFrame, path: str) -> int:
+    """Write the ``record`` column as the chat dataset (replacing earlier output); return the lines written.
+
+    The count is observed on the write itself, in its final stage.
+    """
+    obs = Observation(f"chat-lines-{path.rsplit('/', 1)[-1]}")
+    write_text(records.observe(obs, F.count(F.lit(1)).alias("n")), "record", path)
+    return int(obs.get["n"])
+
+
 def write_chat_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the chat dataset; returns (row_id, line) for the written records."""
-    out = scratch_path(spark, "chat-dataset")
     records = chat_records(households(spark, base_dir))
-    obs = Observation("lines")
-    write_text(records.observe(obs, F.count(F.lit(1)).alias("n")), "record", out)
-    obs.get
+    written = write_chat_dataset(records, scratch_path(spark, "chat-dataset"))
+    if written != households(spark, base_dir).count():
+        raise RuntimeError(f"wrote {written} chat records for a different number of input rows")
     return records.select("row_id", F.col("record").alias("line"))
 
 
