@@ -90,6 +90,21 @@ def string_field(v: Column, name: str) -> Column:
     return F.when(kind(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
+# A JSON string, or a non-finite number token outside strings.
+_NONFINITE = r'("(?:[^"\\]|\\.)*+")|(-?Infinity|NaN)'
+
+
+def nonfinite_as_null(value: Column) -> Column:
+    """The JSON text with NaN and Infinity tokens outside strings written as null.
+
+    Every check treats a non-finite number exactly like null (neither is a list, an object or
+    a string), so the rewritten text can stand in for the original. A NUL character, which a
+    valid JSON text cannot hold raw, marks the tokens between the two replacements.
+    """
+    marked = F.regexp_replace(value, _NONFINITE, "$1\u0000$2")
+    return F.regexp_replace(F.regexp_replace(marked, "\u0000(-?Infinity|NaN)", "null"), "\u0000", "")
+
+
 def parse(lines: DataFrame, carry=()) -> DataFrame:
     """(file_name, line_no, value, valid, record, messages) for scanned non-blank lines.
 
@@ -104,6 +119,10 @@ def parse(lines: DataFrame, carry=()) -> DataFrame:
         *keep,
         F.when(F.col("ok"), F.lit(True)).otherwise(valid_json(F.col("value"))).alias("valid"),
         F.when(F.col("ok"), F.try_variant_get(F.col("wv"), "$[0]", "variant")).alias("record"))
+    # Valid lines the VARIANT parser refused hold NaN or Infinity; parse them without those.
+    parsed = parsed.select(*keep, "valid", F.coalesce(
+        F.col("record"), F.when(F.col("valid"), F.try_parse_json(nonfinite_as_null(F.col("value"))))
+    ).alias("record"))
     # A valid, stripped JSON text is an object exactly when it starts with '{'; this avoids
     # computing the schema of the whole record just to learn its top-level type.
     record_is_object = F.col("valid") & F.col("record").isNotNull() & (F.left(F.col("value"), F.lit(1)) == "{")
