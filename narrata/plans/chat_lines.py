@@ -325,3 +325,11 @@ def first_per_label(spark: SparkSession, base_dir: str) -> DataFrame:
                                                       V.string_field(asst, "content").alias("assistant_text")),
                                              F.col("line_no")).alias("f")))
     return firsts.select("label", "f.position", "f.assistant_text")
+
+
+# DuckDB SQL: non-blank lines, stripped (the white-space class is that of the strip rule).
+JSONL_SCAN_SQL = (
+    "SELECT file_name, line_no, regexp_replace(line, "
+    r"'^[\s\p{Zs}\x{1c}-\x{1f}\x{85}\x{2028}\x{2029}]+|[\s\p{Zs}\x{1c}-\x{1f}\x{85}\x{2028}\x{2029}]+$', '', 'g') "
+    "AS value FROM chat_lines "
+    r"WHERE NOT regexp_full_match(line, '[\s\p{Zs}\x{1c}-\x{1f}\x{85}\x{2028}\x{2029}]*')")

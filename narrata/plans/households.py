@@ -464,3 +464,24 @@ def convert_then_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
     sampled = sample_dataset(read_numbered_lines(spark, result.dataset_path), f"{root}/sample")
     return sampled.sample.select("position", "label", "line")
+
+# White space for the strip rule in RE2 syntax: Unicode space separators, ASCII white space,
+# the separators 0x1C-0x1F, next-line and the line/paragraph separators.
+SQL_WS_CLASS = r"[\s\p{Zs}\x{1c}-\x{1f}\x{85}\x{2028}\x{2029}]"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{SQL_WS_CLASS}+|{SQL_WS_CLASS}+$', '', 'g')"
+
+
+# Stripped place names with their default phrases.
+TEXT_OR_DEFAULT_SQL = _CLEAN_CTE + "SELECT row_id, " + ", ".join(
+    f"coalesce(nullif({_sql_strip(n)}, ''), '{H.PLACE_DEFAULTS[n]}') AS {n}" for n in H.PLACE_COLUMNS
+) + " FROM clean"
+# The missing-value report lines.
+MISSING_REPORT_SQL = (
+    f"WITH p AS ({MISSING_PROFILE_SQL}), body AS (SELECT (row_number() OVER (ORDER BY n_missing DESC, "
+    "position) + 2)::INT AS line_no, printf('  %-45s: %8d baris', column_name, n_missing) AS text FROM p) "
+    "SELECT 1 AS line_no, '=== LAPORAN MISSING VALUES (PER KOLOM) ===' AS text UNION ALL "
+    "SELECT 2, '' UNION ALL SELECT * FROM body UNION ALL "
+    "SELECT 3, 'Tidak ada missing values yang ditemukan.' WHERE NOT EXISTS (SELECT 1 FROM p)")

@@ -28,6 +28,8 @@ SQL_CASES = {
     "quantity_phrase": (HH.quantity_phrase, HH.QUANTITY_PHRASE_SQL),
     "count_list": (HH.count_list, HH.COUNT_LIST_SQL),
     "conditional_sentence": (HH.conditional_sentence, HH.CONDITIONAL_SENTENCE_SQL),
+    "text_or_default": (HH.text_or_default, HH.TEXT_OR_DEFAULT_SQL),
+    "missing_report": (HH.missing_report, HH.MISSING_REPORT_SQL),
 }
 
 
