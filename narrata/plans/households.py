@@ -485,3 +485,81 @@ MISSING_REPORT_SQL = (
     "SELECT 1 AS line_no, '=== LAPORAN MISSING VALUES (PER KOLOM) ===' AS text UNION ALL "
     "SELECT 2, '' UNION ALL SELECT * FROM body UNION ALL "
     "SELECT 3, 'Tidak ada missing values yang ditemukan.' WHERE NOT EXISTS (SELECT 1 FROM p)")
+
+
+def _sql_list(items, sep: str, prefix: str, suffix: str, none_text: str) -> str:
+    joined = f"concat_ws('{sep}', " + ", ".join(f"CASE WHEN {cond} THEN {text} END" for cond, text in items) + ")"
+    return f"CASE WHEN {joined} = '' THEN '{none_text}' ELSE '{prefix}' || {joined} || '{suffix}' END"
+
+
+def _sql_subsidy_set(col: str) -> str:
+    return f"upper({_sql_strip(col)}) = '{H.SUBSIDY_YES}'"
+
+
+_SQL_MOVABLE = _sql_list([(f"{n} = 1", f"'{t}'") for n, t in H.MOVABLE_ASSETS], ", ",
+                         "Aset bergerak yang dimiliki: ", ".", H.NO_MOVABLE)
+_SQL_FIXED = _sql_list([(f"{n} = 1", f"'{t}'") for n, t in H.FIXED_ASSETS], ", ",
+                       "Memiliki aset tidak bergerak berupa: ", ".", H.NO_FIXED)
+_SQL_LIVESTOCK = _sql_list([(f"{n} > 0", f"{n}::VARCHAR || ' ekor {t}'") for n, t in H.LIVESTOCK], ", ",
+                           "Hewan ternak yang dimiliki: ", ".", H.NO_LIVESTOCK)
+_SQL_SUBSIDY = _sql_list([(_sql_subsidy_set(n), f"'{t}'") for n, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_LABELS)],
+                         " dan ", "Keluarga ini tercatat sebagai ", ".", H.NO_SUBSIDY)
+_SQL_MOVABLE_COUNT = "(" + " + ".join(f"({n} = 1)::INT" for n, _ in H.MOVABLE_ASSETS) + ")"
+_SQL_FIXED_COUNT = "(" + " + ".join(f"({n} = 1)::INT" for n, _ in H.FIXED_ASSETS) + ")"
+
+# Subsidy, movable-asset and fixed-asset sentences.
+FLAG_LIST_SQL = _CLEAN_CTE + (
+    f"SELECT row_id, {_SQL_SUBSIDY} AS subsidy_sentence, {_SQL_MOVABLE} AS movable_sentence, "
+    f"{_SQL_FIXED} AS fixed_sentence FROM clean")
+# The assets paragraph.
+NARRATE_ASSETS_SQL = _CLEAN_CTE + (
+    f"SELECT row_id, {_SQL_MOVABLE} || ' ' || {_SQL_FIXED} || ' ' || {_SQL_LIVESTOCK} AS text FROM clean")
+
+
+def _sql_label(n: str) -> str:
+    return _sql_case(n, H.CODEBOOKS[n], H.UNKNOWN_LABEL)
+
+
+_SQL_LIGHTING = (
+    "CASE WHEN sumber_penerangan_utama IN (1, 2) THEN 'Penerangan utama menggunakan ' || "
+    f"{_sql_label('sumber_penerangan_utama')} || ' dengan daya terpasang ' || {_sql_label('daya_terpasang')} "
+    "|| '.' WHEN sumber_penerangan_utama = 3 THEN 'Penerangan utama menggunakan ' || "
+    f"{_sql_label('sumber_penerangan_utama')} || '.' ELSE 'Penerangan utama bukan listrik (' || "
+    f"{_sql_label('sumber_penerangan_utama')} || ').' END")
+_SQL_FUEL = (f"CASE WHEN bahan_bakar_utama_memasak = 0 THEN '{H.NO_COOKING}' ELSE "
+             f"'Bahan bakar utama untuk memasak adalah ' || {_sql_label('bahan_bakar_utama_memasak')} || '.' END")
+_SQL_AREA = ("CASE WHEN luas_lantai = -1 OR trunc(luas_lantai) <= 0 THEN 'luas tidak tercatat' "
+             "ELSE trunc(luas_lantai)::BIGINT::VARCHAR || ' meter persegi' END")
+# The housing paragraph.
+NARRATE_HOUSING_SQL = _CLEAN_CTE + (
+    "SELECT row_id, 'Mereka menempati rumah berstatus ' || " + _sql_label("status_kepemilikan_rumah")
+    + f" || ' dengan luas lantai ' || {_SQL_AREA} || '. Jenis lantai: ' || " + _sql_label("jenis_lantai_terluas")
+    + " || '; dinding: ' || " + _sql_label("jenis_dinding_terluas") + " || '; atap: ' || "
+    + _sql_label("jenis_atap_terluas") + " || '. Sumber air minum utama dari ' || "
+    + _sql_label("sumber_air_minum_utama") + f" || '. ' || {_SQL_LIGHTING} || ' ' || {_SQL_FUEL} || "
+    + "' Fasilitas BAB: ' || " + _sql_label("fasilitas_bab") + " || ', dengan jenis kloset ' || "
+    + _sql_label("jenis_kloset") + " || ' dan pembuangan akhir tinja ke ' || "
+    + _sql_label("pembuangan_akhir_tinja") + " || '.' AS text FROM clean")
+# The rule-based reasoning.
+REASONING_TEXT_SQL = _CLEAN_CTE + (
+    "SELECT row_id, concat_ws(' ', CASE WHEN jumlah_anggota_keluarga = -1 THEN NULL "
+    "WHEN jumlah_anggota_keluarga >= 6 THEN 'Jumlah anggota keluarga yang besar (' || jumlah_anggota_keluarga "
+    "|| ' orang) mengindikasikan beban ketergantungan tinggi yang menekan kapasitas ekonomi rumah tangga.' "
+    "WHEN jumlah_anggota_keluarga <= 2 THEN 'Keluarga kecil (' || jumlah_anggota_keluarga || ' orang) "
+    "memiliki beban ketergantungan rendah yang mendukung efisiensi pengeluaran.' "
+    "ELSE 'Komposisi keluarga (' || jumlah_anggota_keluarga || ' orang) tergolong sedang dengan beban "
+    "ketergantungan yang moderat.' END, "
+    + _sql_list([(_sql_subsidy_set(n), f"'{t}'") for n, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_SHORT_LABELS)],
+                " dan ", "Tercatatnya keluarga sebagai ",
+                " menunjukkan pengakuan formal sebagai kelompok rentan/miskin.", H.REASON_NO_SUBSIDY)
+    + f", CASE WHEN {_SQL_MOVABLE_COUNT} = 0 AND {_SQL_FIXED_COUNT} = 0 THEN '{H.REASON_NO_ASSETS}' "
+    f"WHEN {_SQL_MOVABLE_COUNT} + {_SQL_FIXED_COUNT} >= 4 THEN 'Kepemilikan aset yang relatif beragam (' || "
+    f"{_SQL_MOVABLE_COUNT} || ' aset bergerak, ' || {_SQL_FIXED_COUNT} || ' aset tidak bergerak) berkontribusi "
+    "positif terhadap skor kesejahteraan.' ELSE 'Kepemilikan aset terbatas (' || "
+    f"{_SQL_MOVABLE_COUNT} || ' aset bergerak, ' || {_SQL_FIXED_COUNT} || ' aset tidak bergerak) menunjukkan "
+    "akumulasi kekayaan yang masih rendah.' END) AS text FROM clean")
+# Pseudonyms shared by different card numbers.
+PSEUDONYM_COLLISIONS_SQL = (
+    "SELECT 'NKK-' || upper(substr(sha256(nomor_kartu_keluarga), 1, 8)) AS nkk_pseudonym, "
+    "count(DISTINCT nomor_kartu_keluarga)::BIGINT AS n_cards FROM households "
+    "WHERE nomor_kartu_keluarga IS NOT NULL GROUP BY 1 HAVING count(DISTINCT nomor_kartu_keluarga) >= 2")

@@ -30,6 +30,11 @@ SQL_CASES = {
     "conditional_sentence": (HH.conditional_sentence, HH.CONDITIONAL_SENTENCE_SQL),
     "text_or_default": (HH.text_or_default, HH.TEXT_OR_DEFAULT_SQL),
     "missing_report": (HH.missing_report, HH.MISSING_REPORT_SQL),
+    "flag_list": (HH.flag_list, HH.FLAG_LIST_SQL),
+    "narrate_assets": (HH.narrate_assets, HH.NARRATE_ASSETS_SQL),
+    "narrate_housing": (HH.narrate_housing, HH.NARRATE_HOUSING_SQL),
+    "reasoning_text": (HH.reasoning_text, HH.REASONING_TEXT_SQL),
+    "pseudonym_collisions": (HH.pseudonym_collisions, HH.PSEUDONYM_COLLISIONS_SQL),
 }
 
 
