@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from narrata.functions.text import strip_ws
 from narrata.operators import clean as C
@@ -296,99 +295,6 @@ def table_to_chat(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "record")
 
 
-# --- DuckDB SQL stating the results of the column-level jobs, used by the tests ---------------
-
-def _sql_fill(name: str) -> str:
-    t = H.survey_type(name)
-    if isinstance(t, T.StringType):
-        return f"coalesce({name}, '{H.TEXT_FILL}') AS {name}"
-    if isinstance(t, T.DoubleType):
-        return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN -1.0 ELSE {name} END AS {name}"
-    return f"coalesce({name}, -1) AS {name}"
-
-
-def _sql_case(expr: str, mapping: dict, default: str) -> str:
-    arms = " ".join(f"WHEN {k} THEN '{v}'" for k, v in mapping.items())
-    return f"CASE {expr} {arms} ELSE '{default}' END"
-
-
-_KEPT = [n for n in H.SURVEY_COLUMNS if n not in H.POLICY.drop]
-_CLEAN_SELECT = ", ".join(
-    ["row_id",
-     f"'NKK-' || coalesce(upper(substr(sha256({H.CARD_COLUMN}), 1, 8)), 'UNKNOWN') AS {H.CARD_COLUMN}",
-     f"'PLN-' || coalesce(repeat('X', greatest(length({H.ACCOUNT_COLUMN}) - 4, 4)) || "
-     f"right({H.ACCOUNT_COLUMN}, 4), 'UNKNOWN') AS {H.ACCOUNT_COLUMN}",
-     f"'[NAMA DISEMBUNYIKAN]' AS {H.NAME_COLUMN}"]
-    + [_sql_fill(n) for n in _KEPT if n not in (H.CARD_COLUMN, H.ACCOUNT_COLUMN, H.NAME_COLUMN)])
-_CLEAN_CTE = f"WITH clean AS (SELECT {_CLEAN_SELECT} FROM households) "
-
-# Columns of the survey table with NULL (or NaN) replaced by the sentinels.
-FILL_MISSING_SQL = "SELECT row_id, " + ", ".join(_sql_fill(n) for n in H.SURVEY_COLUMNS) + " FROM households"
-# The table without region codes and address.
-DROP_COLUMNS_SQL = "SELECT row_id, " + ", ".join(_KEPT) + " FROM households"
-# Card-number pseudonyms.
-PII_HASH_SQL = ("SELECT row_id, 'NKK-' || coalesce(upper(substr(sha256(nomor_kartu_keluarga), 1, 8)), "
-                "'UNKNOWN') AS nkk_pseudonym FROM households")
-# Masked account numbers.
-PII_MASK_SQL = ("SELECT row_id, 'PLN-' || coalesce(repeat('X', greatest(length(id_pelanggan_pln) - 4, 4)) "
-                "|| right(id_pelanggan_pln, 4), 'UNKNOWN') AS pln_masked FROM households")
-# Redacted names.
-PII_REDACT_SQL = "SELECT row_id, '[NAMA DISEMBUNYIKAN]' AS name_redacted FROM households"
-# The cleaned table.
-CLEAN_TABLE_SQL = f"SELECT {_CLEAN_SELECT} FROM households"
-# Missing values per raw column, with the column's schema position.
-MISSING_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{n}' AS column_name, {i + 2} AS position, "
-    + (f"count(*) FILTER (WHERE {n} IS NULL OR isnan({n}))" if H.survey_type(n) == T.DoubleType()
-       else f"count(*) FILTER (WHERE {n} IS NULL)")
-    + f"::BIGINT AS n_missing FROM households HAVING n_missing > 0"
-    for i, n in enumerate(H.SURVEY_COLUMNS))
-# Decoded category labels.
-DECODE_CODES_SQL = _CLEAN_CTE + "SELECT row_id, " + ", ".join(
-    _sql_case(n, H.CODEBOOKS[n], H.UNKNOWN_LABEL) + f" AS {n}_label" for n in H.CODEBOOKS) + " FROM clean"
-# Owned movable and fixed assets per household.
-FLAG_COUNT_SQL = _CLEAN_CTE + (
-    "SELECT row_id, (" + " + ".join(f"({n} = 1)::INT" for n, _ in H.MOVABLE_ASSETS) + ")::INT AS movable_count, ("
-    + " + ".join(f"({n} = 1)::INT" for n, _ in H.FIXED_ASSETS) + ")::INT AS fixed_count FROM clean")
-# Size bands and asset tiers.
-THRESHOLD_RULES_SQL = (
-    f"WITH counts AS ({FLAG_COUNT_SQL}), c2 AS ({_CLEAN_SELECT.join(['SELECT ', ' FROM households'])}) "
-    "SELECT c2.row_id, CASE WHEN jumlah_anggota_keluarga = -1 THEN NULL WHEN jumlah_anggota_keluarga >= 6 "
-    "THEN 'large' WHEN jumlah_anggota_keluarga <= 2 THEN 'small' ELSE 'medium' END AS size_band, "
-    "CASE WHEN movable_count = 0 AND fixed_count = 0 THEN 'none' WHEN movable_count + fixed_count >= 4 "
-    "THEN 'diverse' ELSE 'limited' END AS asset_tier FROM c2 JOIN counts USING (row_id)")
-# Score and decile texts.
-FORMAT_TARGETS_SQL = _CLEAN_CTE + (
-    "SELECT row_id, CASE WHEN skor = -1 THEN 'tidak tersedia' ELSE printf('%.2f', skor) END AS score_text, "
-    "CASE WHEN desil_nasional = -1 THEN 'tidak tersedia' ELSE desil_nasional::VARCHAR END AS decile_text "
-    "FROM clean")
-# Household size and floor area phrases.
-QUANTITY_PHRASE_SQL = _CLEAN_CTE + (
-    "SELECT row_id, CASE WHEN jumlah_anggota_keluarga = -1 THEN 'sejumlah yang tidak diketahui' "
-    "ELSE jumlah_anggota_keluarga::VARCHAR || ' orang' END AS size_phrase, "
-    "CASE WHEN luas_lantai = -1 OR trunc(luas_lantai) <= 0 THEN 'luas tidak tercatat' "
-    "ELSE trunc(luas_lantai)::BIGINT::VARCHAR || ' meter persegi' END AS area_phrase FROM clean")
-# Livestock sentences.
-COUNT_LIST_SQL = _CLEAN_CTE + (
-    "SELECT row_id, CASE WHEN l = '' THEN 'Tidak memiliki hewan ternak.' ELSE 'Hewan ternak yang dimiliki: ' "
-    "|| l || '.' END AS livestock_sentence FROM (SELECT row_id, concat_ws(', ', "
-    + ", ".join(f"CASE WHEN {n} > 0 THEN {n}::VARCHAR || ' ekor {t}' END" for n, t in H.LIVESTOCK)
-    + ") AS l FROM clean)")
-# Lighting and cooking-fuel sentences.
-CONDITIONAL_SENTENCE_SQL = _CLEAN_CTE + (
-    "SELECT row_id, CASE WHEN sumber_penerangan_utama IN (1, 2) THEN 'Penerangan utama menggunakan ' || "
-    + _sql_case("sumber_penerangan_utama", H.LIGHTING, H.UNKNOWN_LABEL) + " || ' dengan daya terpasang ' || "
-    + _sql_case("daya_terpasang", H.POWER, H.UNKNOWN_LABEL) + " || '.' "
-    "WHEN sumber_penerangan_utama = 3 THEN 'Penerangan utama menggunakan ' || "
-    + _sql_case("sumber_penerangan_utama", H.LIGHTING, H.UNKNOWN_LABEL) + " || '.' "
-    "ELSE 'Penerangan utama bukan listrik (' || "
-    + _sql_case("sumber_penerangan_utama", H.LIGHTING, H.UNKNOWN_LABEL) + " || ').' END AS lighting_sentence, "
-    "CASE WHEN bahan_bakar_utama_memasak = 0 THEN 'Keluarga ini tidak memasak di rumah.' "
-    "ELSE 'Bahan bakar utama untuk memasak adalah ' || "
-    + _sql_case("bahan_bakar_utama_memasak", H.COOKING_FUEL, H.UNKNOWN_LABEL) + " || '.' END AS fuel_sentence "
-    "FROM clean")
-
-
 # --- audits of the converted records --------------------------------------------------------
 
 def _record_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -464,102 +370,3 @@ def convert_then_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     result = convert(households(spark, base_dir), f"{root}/dataset", f"{root}/report")
     sampled = sample_dataset(read_numbered_lines(spark, result.dataset_path), f"{root}/sample")
     return sampled.sample.select("position", "label", "line")
-
-# White space for the strip rule in RE2 syntax: Unicode space separators, ASCII white space,
-# the separators 0x1C-0x1F, next-line and the line/paragraph separators.
-SQL_WS_CLASS = r"[\s\p{Zs}\x{1c}-\x{1f}\x{85}\x{2028}\x{2029}]"
-
-
-def _sql_strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{SQL_WS_CLASS}+|{SQL_WS_CLASS}+$', '', 'g')"
-
-
-# Stripped place names with their default phrases.
-TEXT_OR_DEFAULT_SQL = _CLEAN_CTE + "SELECT row_id, " + ", ".join(
-    f"coalesce(nullif({_sql_strip(n)}, ''), '{H.PLACE_DEFAULTS[n]}') AS {n}" for n in H.PLACE_COLUMNS
-) + " FROM clean"
-# The missing-value report lines.
-MISSING_REPORT_SQL = (
-    f"WITH p AS ({MISSING_PROFILE_SQL}), body AS (SELECT (row_number() OVER (ORDER BY n_missing DESC, "
-    "position) + 2)::INT AS line_no, printf('  %-45s: %8d baris', column_name, n_missing) AS text FROM p) "
-    "SELECT 1 AS line_no, '=== LAPORAN MISSING VALUES (PER KOLOM) ===' AS text UNION ALL "
-    "SELECT 2, '' UNION ALL SELECT * FROM body UNION ALL "
-    "SELECT 3, 'Tidak ada missing values yang ditemukan.' WHERE NOT EXISTS (SELECT 1 FROM p)")
-
-
-def _sql_list(items, sep: str, prefix: str, suffix: str, none_text: str) -> str:
-    joined = f"concat_ws('{sep}', " + ", ".join(f"CASE WHEN {cond} THEN {text} END" for cond, text in items) + ")"
-    return f"CASE WHEN {joined} = '' THEN '{none_text}' ELSE '{prefix}' || {joined} || '{suffix}' END"
-
-
-def _sql_subsidy_set(col: str) -> str:
-    return f"upper({_sql_strip(col)}) = '{H.SUBSIDY_YES}'"
-
-
-_SQL_MOVABLE = _sql_list([(f"{n} = 1", f"'{t}'") for n, t in H.MOVABLE_ASSETS], ", ",
-                         "Aset bergerak yang dimiliki: ", ".", H.NO_MOVABLE)
-_SQL_FIXED = _sql_list([(f"{n} = 1", f"'{t}'") for n, t in H.FIXED_ASSETS], ", ",
-                       "Memiliki aset tidak bergerak berupa: ", ".", H.NO_FIXED)
-_SQL_LIVESTOCK = _sql_list([(f"{n} > 0", f"{n}::VARCHAR || ' ekor {t}'") for n, t in H.LIVESTOCK], ", ",
-                           "Hewan ternak yang dimiliki: ", ".", H.NO_LIVESTOCK)
-_SQL_SUBSIDY = _sql_list([(_sql_subsidy_set(n), f"'{t}'") for n, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_LABELS)],
-                         " dan ", "Keluarga ini tercatat sebagai ", ".", H.NO_SUBSIDY)
-_SQL_MOVABLE_COUNT = "(" + " + ".join(f"({n} = 1)::INT" for n, _ in H.MOVABLE_ASSETS) + ")"
-_SQL_FIXED_COUNT = "(" + " + ".join(f"({n} = 1)::INT" for n, _ in H.FIXED_ASSETS) + ")"
-
-# Subsidy, movable-asset and fixed-asset sentences.
-FLAG_LIST_SQL = _CLEAN_CTE + (
-    f"SELECT row_id, {_SQL_SUBSIDY} AS subsidy_sentence, {_SQL_MOVABLE} AS movable_sentence, "
-    f"{_SQL_FIXED} AS fixed_sentence FROM clean")
-# The assets paragraph.
-NARRATE_ASSETS_SQL = _CLEAN_CTE + (
-    f"SELECT row_id, {_SQL_MOVABLE} || ' ' || {_SQL_FIXED} || ' ' || {_SQL_LIVESTOCK} AS text FROM clean")
-
-
-def _sql_label(n: str) -> str:
-    return _sql_case(n, H.CODEBOOKS[n], H.UNKNOWN_LABEL)
-
-
-_SQL_LIGHTING = (
-    "CASE WHEN sumber_penerangan_utama IN (1, 2) THEN 'Penerangan utama menggunakan ' || "
-    f"{_sql_label('sumber_penerangan_utama')} || ' dengan daya terpasang ' || {_sql_label('daya_terpasang')} "
-    "|| '.' WHEN sumber_penerangan_utama = 3 THEN 'Penerangan utama menggunakan ' || "
-    f"{_sql_label('sumber_penerangan_utama')} || '.' ELSE 'Penerangan utama bukan listrik (' || "
-    f"{_sql_label('sumber_penerangan_utama')} || ').' END")
-_SQL_FUEL = (f"CASE WHEN bahan_bakar_utama_memasak = 0 THEN '{H.NO_COOKING}' ELSE "
-             f"'Bahan bakar utama untuk memasak adalah ' || {_sql_label('bahan_bakar_utama_memasak')} || '.' END")
-_SQL_AREA = ("CASE WHEN luas_lantai = -1 OR trunc(luas_lantai) <= 0 THEN 'luas tidak tercatat' "
-             "ELSE trunc(luas_lantai)::BIGINT::VARCHAR || ' meter persegi' END")
-# The housing paragraph.
-NARRATE_HOUSING_SQL = _CLEAN_CTE + (
-    "SELECT row_id, 'Mereka menempati rumah berstatus ' || " + _sql_label("status_kepemilikan_rumah")
-    + f" || ' dengan luas lantai ' || {_SQL_AREA} || '. Jenis lantai: ' || " + _sql_label("jenis_lantai_terluas")
-    + " || '; dinding: ' || " + _sql_label("jenis_dinding_terluas") + " || '; atap: ' || "
-    + _sql_label("jenis_atap_terluas") + " || '. Sumber air minum utama dari ' || "
-    + _sql_label("sumber_air_minum_utama") + f" || '. ' || {_SQL_LIGHTING} || ' ' || {_SQL_FUEL} || "
-    + "' Fasilitas BAB: ' || " + _sql_label("fasilitas_bab") + " || ', dengan jenis kloset ' || "
-    + _sql_label("jenis_kloset") + " || ' dan pembuangan akhir tinja ke ' || "
-    + _sql_label("pembuangan_akhir_tinja") + " || '.' AS text FROM clean")
-# The rule-based reasoning.
-REASONING_TEXT_SQL = _CLEAN_CTE + (
-    "SELECT row_id, concat_ws(' ', CASE WHEN jumlah_anggota_keluarga = -1 THEN NULL "
-    "WHEN jumlah_anggota_keluarga >= 6 THEN 'Jumlah anggota keluarga yang besar (' || jumlah_anggota_keluarga "
-    "|| ' orang) mengindikasikan beban ketergantungan tinggi yang menekan kapasitas ekonomi rumah tangga.' "
-    "WHEN jumlah_anggota_keluarga <= 2 THEN 'Keluarga kecil (' || jumlah_anggota_keluarga || ' orang) "
-    "memiliki beban ketergantungan rendah yang mendukung efisiensi pengeluaran.' "
-    "ELSE 'Komposisi keluarga (' || jumlah_anggota_keluarga || ' orang) tergolong sedang dengan beban "
-    "ketergantungan yang moderat.' END, "
-    + _sql_list([(_sql_subsidy_set(n), f"'{t}'") for n, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_SHORT_LABELS)],
-                " dan ", "Tercatatnya keluarga sebagai ",
-                " menunjukkan pengakuan formal sebagai kelompok rentan/miskin.", H.REASON_NO_SUBSIDY)
-    + f", CASE WHEN {_SQL_MOVABLE_COUNT} = 0 AND {_SQL_FIXED_COUNT} = 0 THEN '{H.REASON_NO_ASSETS}' "
-    f"WHEN {_SQL_MOVABLE_COUNT} + {_SQL_FIXED_COUNT} >= 4 THEN 'Kepemilikan aset yang relatif beragam (' || "
-    f"{_SQL_MOVABLE_COUNT} || ' aset bergerak, ' || {_SQL_FIXED_COUNT} || ' aset tidak bergerak) berkontribusi "
-    "positif terhadap skor kesejahteraan.' ELSE 'Kepemilikan aset terbatas (' || "
-    f"{_SQL_MOVABLE_COUNT} || ' aset bergerak, ' || {_SQL_FIXED_COUNT} || ' aset tidak bergerak) menunjukkan "
-    "akumulasi kekayaan yang masih rendah.' END) AS text FROM clean")
-# Pseudonyms shared by different card numbers.
-PSEUDONYM_COLLISIONS_SQL = (
-    "SELECT 'NKK-' || upper(substr(sha256(nomor_kartu_keluarga), 1, 8)) AS nkk_pseudonym, "
-    "count(DISTINCT nomor_kartu_keluarga)::BIGINT AS n_cards FROM households "
-    "WHERE nomor_kartu_keluarga IS NOT NULL GROUP BY 1 HAVING count(DISTINCT nomor_kartu_keluarga) >= 2")

@@ -11,30 +11,37 @@ from narrata.functions.text import fixed2
 from narrata.operators import clean as C
 from narrata.operators.narrate import text_or_default, title_case
 from narrata.plans import households as HH
+from narrata.plans import households_sql as HS
 from narrata.presets import household as H
 
 SQL_CASES = {
-    "fill_missing": (HH.fill_missing, HH.FILL_MISSING_SQL),
-    "clean_table": (HH.clean_table, HH.CLEAN_TABLE_SQL),
-    "drop_columns": (HH.drop_columns, HH.DROP_COLUMNS_SQL),
-    "pii_hash": (HH.pii_hash, HH.PII_HASH_SQL),
-    "pii_mask": (HH.pii_mask, HH.PII_MASK_SQL),
-    "pii_redact": (HH.pii_redact, HH.PII_REDACT_SQL),
-    "missing_profile": (HH.missing_profile, HH.MISSING_PROFILE_SQL),
-    "decode_codes": (HH.decode_codes, HH.DECODE_CODES_SQL),
-    "flag_count": (HH.flag_count, HH.FLAG_COUNT_SQL),
-    "threshold_rules": (HH.threshold_rules, HH.THRESHOLD_RULES_SQL),
-    "format_targets": (HH.format_targets, HH.FORMAT_TARGETS_SQL),
-    "quantity_phrase": (HH.quantity_phrase, HH.QUANTITY_PHRASE_SQL),
-    "count_list": (HH.count_list, HH.COUNT_LIST_SQL),
-    "conditional_sentence": (HH.conditional_sentence, HH.CONDITIONAL_SENTENCE_SQL),
-    "text_or_default": (HH.text_or_default, HH.TEXT_OR_DEFAULT_SQL),
-    "missing_report": (HH.missing_report, HH.MISSING_REPORT_SQL),
-    "flag_list": (HH.flag_list, HH.FLAG_LIST_SQL),
-    "narrate_assets": (HH.narrate_assets, HH.NARRATE_ASSETS_SQL),
-    "narrate_housing": (HH.narrate_housing, HH.NARRATE_HOUSING_SQL),
-    "reasoning_text": (HH.reasoning_text, HH.REASONING_TEXT_SQL),
-    "pseudonym_collisions": (HH.pseudonym_collisions, HH.PSEUDONYM_COLLISIONS_SQL),
+    "fill_missing": (HH.fill_missing, HS.FILL_MISSING),
+    "clean_table": (HH.clean_table, HS.CLEAN_TABLE),
+    "drop_columns": (HH.drop_columns, HS.DROP_COLUMNS),
+    "pii_hash": (HH.pii_hash, HS.PII_HASH),
+    "pii_mask": (HH.pii_mask, HS.PII_MASK),
+    "pii_redact": (HH.pii_redact, HS.PII_REDACT),
+    "missing_profile": (HH.missing_profile, HS.MISSING_PROFILE),
+    "missing_report": (HH.missing_report, HS.MISSING_REPORT),
+    "pseudonym_collisions": (HH.pseudonym_collisions, HS.PSEUDONYM_COLLISIONS),
+    "decode_codes": (HH.decode_codes, HS.DECODE_CODES),
+    "text_or_default": (HH.text_or_default, HS.TEXT_OR_DEFAULT),
+    "title_case": (HH.title_case, HS.TITLE_CASE),
+    "quantity_phrase": (HH.quantity_phrase, HS.QUANTITY_PHRASE),
+    "flag_list": (HH.flag_list, HS.FLAG_LIST),
+    "count_list": (HH.count_list, HS.COUNT_LIST),
+    "conditional_sentence": (HH.conditional_sentence, HS.CONDITIONAL_SENTENCE),
+    "flag_count": (HH.flag_count, HS.FLAG_COUNT),
+    "threshold_rules": (HH.threshold_rules, HS.THRESHOLD_RULES),
+    "format_targets": (HH.format_targets, HS.FORMAT_TARGETS),
+    "narrate_demographics": (HH.narrate_demographics, HS.NARRATE_DEMOGRAPHICS),
+    "narrate_housing": (HH.narrate_housing, HS.NARRATE_HOUSING),
+    "narrate_assets": (HH.narrate_assets, HS.NARRATE_ASSETS),
+    "reasoning_text": (HH.reasoning_text, HS.REASONING_TEXT),
+    "analysis_bullets": (HH.analysis_bullets, HS.ANALYSIS_BULLETS),
+    "user_prompt": (HH.user_prompt, HS.USER_PROMPT),
+    "assistant_response": (HH.assistant_response, HS.ASSISTANT_RESPONSE),
+    "narrate_table": (HH.narrate_table, HS.NARRATE_TABLE),
 }
 
 
