@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from narrata.operators import validate as V
+from narrata.operators.chat import chat_messages, chat_record_json
 from narrata.plans import chat_lines as CL
 from narrata.plans import exports as EX
+from narrata.presets import household as H
+from narrata.sources.jsonl import write_text
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 EXPORTS_SCHEMA = ("export_id BIGINT, file_name STRING, encoding STRING, exported_at TIMESTAMP, "
@@ -88,7 +91,7 @@ def start_validation_summary(spark: SparkSession, landing: str, result_path: str
                   checkpoint, "complete", once)
 
 
-def _exports_batch(output: str):
+def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
     """foreachBatch body: convert the deliveries of one micro-batch, skipping seen files."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -110,6 +113,12 @@ def _exports_batch(output: str):
          .write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}"))
         texts = EX.narrate_typed(EX.typed_households(parsed.where(F.col("reason").isNull())))
         texts.write.mode("overwrite").parquet(f"{output}/records/batch_id={batch_id}")
+        # The same records appended to the chat dataset as JSON lines, one folder per batch, so
+        # a replayed batch replaces its own lines instead of adding them twice.
+        written = spark.read.parquet(f"{output}/records/batch_id={batch_id}")
+        msgs = chat_messages(F.lit(system_prompt), F.col("user_content"), F.col("assistant_content"))
+        write_text(written.select(chat_record_json(msgs).alias("record")), "record",
+                   f"{output}/dataset/batch_id={batch_id}")
         parsed.unpersist()
         firsts.unpersist()
     return run
@@ -117,7 +126,11 @@ def _exports_batch(output: str):
 
 def start_exports_to_chat(spark: SparkSession, landing: str, output: str, checkpoint: str,
                           once: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Convert deliveries as they land; written records accumulate under ``output``/records."""
+    """Convert deliveries as they land.
+
+    Chat records accumulate as JSON lines under ``output``/dataset (and as texts under
+    ``output``/records); quarantined records under ``output``/quarantine.
+    """
     exports = read_landing(spark, landing, EXPORTS_SCHEMA, max_files)
     return _start(exports, "exports_to_chat", _exports_batch(output), checkpoint, "append", once)
 

@@ -49,3 +49,4 @@ def test_exports_stream_skips_redeliveries(spark, odd):
     batch = EX.chat_of_exports(exports)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+    assert spark.read.text(f"{root}/out/dataset").count() == batch.count()
