@@ -171,16 +171,19 @@ class Validation:
 
 
 def validate_dataset(lines: DataFrame, findings_path: str, token_limit: int = V.TOKEN_LIMIT) -> Validation:
-    """Validate a dataset of physical lines and write per-line findings as Parquet.
+    """Validate a dataset of physical lines; write per-line findings and the digest as Parquet.
 
     The summary and the digest are computed from the written findings, so the JSON is parsed
-    once and the lineage is cut at a table in the shared folder.
+    once and the lineage is cut at a table in the shared folder. ``passed`` is false when any
+    finding exists; callers turn it into their exit status.
     """
     spark = lines.sparkSession
     records_of(lines).write.mode("overwrite").parquet(findings_path)
     written = spark.read.parquet(findings_path)
     summary = V.summary(written, token_limit).select(*SUMMARY_COLUMNS)
-    digest = V.error_digest(written)
+    # The digest (at most 20 rows) is written beside the findings.
+    V.error_digest(written).write.mode("overwrite").parquet(findings_path + "-digest")
+    digest = spark.read.parquet(findings_path + "-digest")
     passed = bool(summary.select("passed").first()[0])
     return Validation(summary, digest, findings_path, passed)
 

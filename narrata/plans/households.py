@@ -55,9 +55,19 @@ def fill_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.fill_missing(households(spark, base_dir), H.TEXT_FILL, H.NUMERIC_FILL, keep=("row_id",))
 
 
+def clean_with_report(df: DataFrame, report_path: str) -> DataFrame:
+    """Profile missing values of the raw table, write the report, then return the cleaned table.
+
+    The profile is taken before any column is dropped or filled; it is one aggregate with a
+    number per column, so only that small table reaches the report writer.
+    """
+    write_ordered_text(C.missing_report(C.missing_profile(df)), "text", "line_no", report_path)
+    return cleaned(df)
+
+
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned household table (missing values are profiled first, see ``missing_profile``)."""
-    return _clean(spark, base_dir)
+    """The cleaned household table; the missing-value report of the raw table is written first."""
+    return clean_with_report(households(spark, base_dir), scratch_path(spark, "missing-report"))
 
 
 def drop_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,8 +99,11 @@ def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The missing-value profile rendered as the fixed-format report lines."""
-    return C.missing_report(C.missing_profile(households(spark, base_dir)))
+    """The missing-value profile as the fixed-format report lines, also written as a text file."""
+    lines = C.missing_report(C.missing_profile(households(spark, base_dir)))
+    path = scratch_path(spark, "missing-report")
+    write_ordered_text(lines, "text", "line_no", path)
+    return lines
 
 
 def pseudonym_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
