@@ -309,6 +309,7 @@ def error_digest(records: DataFrame, per_line: int = 3, limit: int = 20) -> Data
     exploded = records.where(F.col("n_errors") > 0).select(
         "file_name", "line_no", F.posexplode(F.slice("findings", 1, per_line)).alias("pos", "f"))
     top = exploded.orderBy("file_name", "line_no", "pos").limit(limit)
+    # Numbering runs over the ``limit`` rows kept by the top-k, never over the dataset.
     w = Window.orderBy("file_name", "line_no", "pos")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "file_name", "line_no",
                       F.col("f.code").alias("code"), F.col("f.message_index").alias("message_index"),
