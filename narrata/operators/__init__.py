@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, narration, chat packaging, validation and sampling."""

@@ -1,0 +1 @@
+"""Presets: schema, column policy, codebooks and wording of a survey."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, JSON-lines datasets, delivered CSV bodies."""
