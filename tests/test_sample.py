@@ -73,3 +73,15 @@ def test_bernoulli_sample_within_tolerance(spark, odd):
             assert got[k] == n
         else:
             assert abs(got.get(k, 0) - 100) <= 40
+
+
+def test_empty_input(spark):
+    # A made-up dataset with only blank lines.
+    lines = spark.createDataFrame([("f", 1, "  "), ("f", 2, "")], "file_name string, line_no bigint, line string")
+    root = spark.conf.get("spark.checkpoint.dir")
+    v = CL.validate_dataset(lines, f"{root}/t-empty-findings")
+    assert v.passed and v.summary.first().records == 0 and v.summary.first().over_limit_pct is None
+    s = CL.sample_dataset(lines, f"{root}/t-empty-sample")
+    check = s.check.first()
+    assert (check.total, check.balanced, check.complete) == (0, False, False)
+    assert sorted(r.label for r in s.shortfall.collect()) == list(range(1, 11))
