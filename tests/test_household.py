@@ -238,3 +238,13 @@ def test_missing_report_format(spark, odd):
         f"  {c:<45}: {counts[c]:>8} baris" for c, _ in order]
     got = [r.text for r in HH.missing_report(spark, odd).orderBy("line_no").collect()]
     assert got == expected
+
+
+def test_convert_then_sample_sizes(spark, odd):
+    raw = HH.households(spark, odd)
+    avail = {r.desil_nasional: r["count"] for r in
+             raw.where(F.col("desil_nasional").between(1, 10)).groupBy("desil_nasional").count().collect()}
+    got = HH.convert_then_sample(spark, odd)
+    sizes = {r.label: r["count"] for r in got.groupBy("label").count().collect()}
+    assert sizes == {k: min(100, n) for k, n in avail.items()}
+    assert sorted(r.position for r in got.collect()) == list(range(1, sum(sizes.values()) + 1))
