@@ -98,14 +98,9 @@ def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
         keyed = batch.select("export_id", "file_name", F.sha2(F.col("body"), 256).alias("digest"))
         firsts = keyed.groupBy("file_name", "digest").agg(F.min("export_id").alias("export_id"))
         seen_root = f"{output}/converted_files"
-        try:
-            seen = (spark.read.parquet(seen_root).where(F.col("batch_id") < batch_id)
-                    .select("file_name", "digest"))
-            firsts = firsts.join(seen, ["file_name", "digest"], "left_anti")
-        except Exception as exc:  # first batch: the table does not exist yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        firsts = firsts.cache()
+        seen = (spark.read.parquet(seen_root).where(F.col("batch_id") < batch_id)
+                .select("file_name", "digest"))
+        firsts = firsts.join(seen, ["file_name", "digest"], "left_anti").cache()
         (firsts.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}"))
         fresh = batch.join(firsts.select("export_id"), "export_id", "left_semi")
         parsed = EX.parse_deliveries(fresh).cache()
@@ -131,6 +126,9 @@ def start_exports_to_chat(spark: SparkSession, landing: str, output: str, checkp
     Chat records accumulate as JSON lines under ``output``/dataset (and as texts under
     ``output``/records); quarantined records under ``output``/quarantine.
     """
+    # An empty table of converted files to start from (batch -1), so the first batch can read it.
+    (spark.createDataFrame([], "file_name STRING, digest STRING, export_id BIGINT")
+     .write.mode("overwrite").parquet(f"{output}/converted_files/batch_id=-1"))
     exports = read_landing(spark, landing, EXPORTS_SCHEMA, max_files)
     return _start(exports, "exports_to_chat", _exports_batch(output), checkpoint, "append", once)
 
