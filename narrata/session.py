@@ -8,6 +8,7 @@ folder of our own and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,16 +52,19 @@ def build_session(master: str | None = None, app_name: str = "narrata",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; created locally only when the session names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = _context_checkpoint_dir(spark)
+    """The shared checkpoint folder; created only in local mode, when the session names none.
+
+    On a cluster a machine-local folder would leave every executor with its own part of the data,
+    so a session without a shared folder is refused there.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; "
+                             f"the session's master is {master or 'unknown'} and it names none")
         root = tempfile.mkdtemp(prefix="narrata-checkpoint-")
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:  # a remote (Connect) session has no local SparkContext
-            pass
+        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
@@ -72,6 +76,32 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+#: Folders that this process made under the checkpoint folder; only these may be removed again.
+_written: set[str] = set()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table written to shared scratch space.
+
+    Cuts the lineage: what is read again survives the loss of executors and isn't computed twice.
+    """
+    path = scratch_path(df.sparkSession, name)
+    _written.add(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the table behind a frame that ``written`` returned, once nothing reads it any more."""
+    spark = df.sparkSession
+    for path in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        own = next((p for p in _written if path.rstrip("/").endswith(re.sub(r"^\w+:/*", "/", p))), None)
+        if own:
+            target = spark._jvm.org.apache.hadoop.fs.Path(own)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+            _written.discard(own)
+
+
 def num_partitions(df: DataFrame) -> int | None:
     """Partitions of the planned scan, or None where the session cannot tell (Spark Connect)."""
     try:
