@@ -10,6 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Most tasks that read a set of files.
+MOST_READERS = 10_000
 
 
 def write_file(folder: str, suffix: str, content: bytes) -> str:
@@ -26,3 +30,9 @@ def open_file(address: str):
     """A seekable file."""
     system, path = fs.FileSystem.from_uri(address)
     return system.open_input_file(path)
+
+
+def dealt_to_readers(files: DataFrame, column: str) -> DataFrame:
+    """Rows that name files, spread over tasks by file. The rows are tiny while their files are not,
+    so the number of tasks is given, or adaptive execution would merge them into one."""
+    return files.repartition(max(1, min(MOST_READERS, files.count())), column)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from narrata.llm.shared_files import open_file, write_file
+from narrata.llm.shared_files import dealt_to_readers, open_file, write_file
 from narrata.llm.texts import documents, slices
 from narrata.llm.wavelet import WaveletMatrix
 from narrata.session import scratch_path, written
@@ -36,7 +36,7 @@ SHARD_TOKENS = 4 << 20
 END_ID = 1
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _SIMPLE = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
@@ -183,7 +183,7 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                     "n_tokens": pa.array(counts, pa.int64()),
                     "ids": pa.array([ids[4 * a:4 * b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())})
 
-    return shards.select("file", "start").repartition("file").mapInArrow(
+    return dealt_to_readers(shards.select("file", "start"), "file").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -198,7 +198,7 @@ def find_token(shards: DataFrame, token: int) -> DataFrame:
                 places = [start + matrix.select(token, n) for n in range(matrix.count(token))]
                 yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64())})
 
-    return shards.select("file", "start").repartition("file").mapInArrow(run, "place long")
+    return dealt_to_readers(shards.select("file", "start"), "file").mapInArrow(run, "place long")
 
 
 def tokenised(docs: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ FRAME = b"\n~~window~~\n"
 SAVINGS = (3, 4, 5, 7)
 
 #: Windows whose lengths a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def windows(text: bytes) -> list[bytes]:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.llm.shared_files import open_file, write_file
+from narrata.llm.shared_files import dealt_to_readers, open_file, write_file
 from narrata.session import scratch_path, written
 from narrata.sources.tables import read_table
 
@@ -194,7 +194,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     for number in range(len(bundle.frames)):
                         yield _as_batch(list(read_records(bundle.frame(number))))
 
-    each = archives.select("archive").distinct().repartition("archive")
+    each = dealt_to_readers(archives.select("archive").distinct(), "archive")
     return each.mapInArrow(run, "page_id long, url string, payload binary, payload_bytes long, "
                                 "payload_digest string, record_type string, refers_to long")
 
