@@ -55,7 +55,10 @@ def valid_json(value: Column) -> Column:
     line is valid only if the array has exactly two elements, the second being the mark.
     """
     arr = F.from_json(_wrapped(value), "array<string>", _STRICT)
-    return F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARK)), F.lit(False))
+    # The reader takes more spellings of infinity than JSON readers commonly do.
+    bare = F.regexp_replace(value, r'"(?:[^"\\]++|\\.)*+"', '""')
+    spelt = F.regexp_like(value, F.lit(r"\+Inf|INF")) & F.regexp_like(bare, F.lit(r"\+Inf|INF"))
+    return F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == F.lit(_END_MARK)) & ~spelt, F.lit(False))
 
 
 def parsed_wrapped(value: Column) -> Column:

@@ -162,63 +162,55 @@ def test_conversion_properties(spark, odd):
     assert check.records == raw.count()
 
 
-def _brute_sentences(r):
-    """Plain-Python statement of the subsidy, asset and reasoning rules for one raw row."""
-    def flag(v):
-        return v is not None and v == 1
-    subs = [t for col, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_LABELS)
-            if r[col] is not None and r[col].strip(WS).upper() == "YA"]
-    short = [t for col, t in zip(H.SUBSIDY_COLUMNS, H.SUBSIDY_SHORT_LABELS)
-             if r[col] is not None and r[col].strip(WS).upper() == "YA"]
-    movable = [t for col, t in H.MOVABLE_ASSETS if flag(r[col])]
-    fixed = [t for col, t in H.FIXED_ASSETS if flag(r[col])]
-    subsidy = ("Keluarga ini tercatat sebagai " + " dan ".join(subs) + ".") if subs else H.NO_SUBSIDY
-    mov = ("Aset bergerak yang dimiliki: " + ", ".join(movable) + ".") if movable else H.NO_MOVABLE
-    fix = ("Memiliki aset tidak bergerak berupa: " + ", ".join(fixed) + ".") if fixed else H.NO_FIXED
-    parts = []
-    n = r[H.SIZE_COLUMN]
-    if n is not None and n != -1:
-        if n >= 6:
-            parts.append(f"Jumlah anggota keluarga yang besar ({n} orang) mengindikasikan beban "
-                         "ketergantungan tinggi yang menekan kapasitas ekonomi rumah tangga.")
-        elif n <= 2:
-            parts.append(f"Keluarga kecil ({n} orang) memiliki beban ketergantungan rendah yang "
-                         "mendukung efisiensi pengeluaran.")
-        else:
-            parts.append(f"Komposisi keluarga ({n} orang) tergolong sedang dengan beban "
-                         "ketergantungan yang moderat.")
-    parts.append(("Tercatatnya keluarga sebagai " + " dan ".join(short)
-                  + " menunjukkan pengakuan formal sebagai kelompok rentan/miskin.") if short
-                 else H.REASON_NO_SUBSIDY)
-    m, f = len(movable), len(fixed)
-    if m == 0 and f == 0:
-        parts.append(H.REASON_NO_ASSETS)
-    elif m + f >= 4:
-        parts.append(f"Kepemilikan aset yang relatif beragam ({m} aset bergerak, {f} aset tidak "
-                     "bergerak) berkontribusi positif terhadap skor kesejahteraan.")
-    else:
-        parts.append(f"Kepemilikan aset terbatas ({m} aset bergerak, {f} aset tidak bergerak) "
-                     "menunjukkan akumulasi kekayaan yang masih rendah.")
-    return subsidy, mov, fix, " ".join(parts)
+# Made-up households: the columns that are set, then the sentences expected from them.
+NO_SUBSIDY = "Keluarga ini tidak tercatat sebagai penerima bantuan iuran (non-PBI)."
+NO_MOVABLE = "Tidak memiliki aset bergerak yang tercatat."
+NO_FIXED = "Tidak memiliki lahan atau rumah lain selain yang dihuni."
+HOUSEHOLDS = [
+    (dict(pbi_nas=" ya ", pbi_pemda="YA", aset_bergerak_tabung_gas=1, aset_tidak_bergerak_lahan_lainnya=1),
+     dict(subsidy_sentence="Keluarga ini tercatat sebagai penerima Bantuan Iuran Jaminan Kesehatan Nasional (PBI-JKN) "
+                           "dan penerima Bantuan Iuran Pemda.",
+          movable_sentence="Aset bergerak yang dimiliki: tabung gas (≥5,5 kg).",
+          fixed_sentence="Memiliki aset tidak bergerak berupa: lahan lain selain yang dihuni.",
+          livestock_sentence="Tidak memiliki hewan ternak.",
+          lighting_sentence="Penerangan utama bukan listrik (tidak diketahui).",
+          fuel_sentence="Bahan bakar utama untuk memasak adalah tidak diketahui.")),
+    (dict(pbi_nas="Y", pbi_pemda="\tYa", aset_bergerak_tabung_gas=2, aset_bergerak_lemari_es=3),
+     dict(subsidy_sentence="Keluarga ini tercatat sebagai penerima Bantuan Iuran Pemda.",
+          movable_sentence=NO_MOVABLE, fixed_sentence=NO_FIXED)),
+    (dict(aset_bergerak_tabung_gas=1, aset_bergerak_ac=1, jumlah_ternak_sapi=2, jumlah_ternak_babi=1,
+          sumber_penerangan_utama=1, daya_terpasang=2, bahan_bakar_utama_memasak=0),
+     dict(subsidy_sentence=NO_SUBSIDY,
+          movable_sentence="Aset bergerak yang dimiliki: tabung gas (≥5,5 kg), AC (air conditioner).",
+          livestock_sentence="Hewan ternak yang dimiliki: 2 ekor sapi, 1 ekor babi.",
+          lighting_sentence="Penerangan utama menggunakan listrik PLN dengan meteran dengan daya terpasang 900 watt.",
+          fuel_sentence="Keluarga ini tidak memasak di rumah.")),
+    (dict(jumlah_ternak_kuda=0, jumlah_ternak_kambing_domba=3, sumber_penerangan_utama=3, bahan_bakar_utama_memasak=4),
+     dict(livestock_sentence="Hewan ternak yang dimiliki: 3 ekor kambing/domba.",
+          lighting_sentence="Penerangan utama menggunakan listrik non-PLN.",
+          fuel_sentence="Bahan bakar utama untuk memasak adalah gas elpiji 3 kg.")),
+    (dict(sumber_penerangan_utama=4, daya_terpasang=9, bahan_bakar_utama_memasak=11),
+     dict(lighting_sentence="Penerangan utama bukan listrik (bukan listrik (lampu minyak/lilin/obor)).",
+          fuel_sentence="Bahan bakar utama untuk memasak adalah lainnya.")),
+    (dict(sumber_penerangan_utama=2, daya_terpasang=5, bahan_bakar_utama_memasak=1),
+     dict(lighting_sentence="Penerangan utama menggunakan listrik PLN tanpa meteran dengan daya terpasang lebih dari "
+                            "2.200 watt.",
+          fuel_sentence="Bahan bakar utama untuk memasak adalah listrik.")),
+]
+
+
+def test_literal_sentences(spark):
+    rows = [Row(row_id=i, **{n: given.get(n) for n in H.SURVEY_COLUMNS}) for i, (given, _) in enumerate(HOUSEHOLDS)]
+    df = spark.createDataFrame(rows, "row_id BIGINT, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in H.SURVEY_SCHEMA))
+    got = {r.row_id: r.asDict() for r in H.sentence_parts(HH.cleaned(df)).collect()}
+    for i, (_, expected) in enumerate(HOUSEHOLDS):
+        assert {name: got[i][name] for name in expected} == expected
 
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace()) + "\x1c\x1d\x1e\x1f"
 
 
-def test_sentences_match_brute_force(spark, odd):
-    raw = {r.row_id: r.asDict() for r in HH.households(spark, odd).collect()}
-    flags = {r.row_id: r for r in HH.flag_list(spark, odd).collect()}
-    reasons = {r.row_id: r.text for r in HH.reasoning_text(spark, odd).collect()}
-    bad = []
-    for rid, r in raw.items():
-        subsidy, mov, fix, reasoning = _brute_sentences(r)
-        got = flags[rid]
-        if (got.subsidy_sentence, got.movable_sentence, got.fixed_sentence, reasons[rid]) != \
-                (subsidy, mov, fix, reasoning):
-            bad.append(rid)
-    assert bad == []
-
-
 def test_place_names_match_python_title(spark, odd):
     raw = HH.households(spark, odd)
     for col in H.PLACE_COLUMNS:
