@@ -135,9 +135,11 @@ def drop_repeated_lines(docs: DataFrame, least_documents: int = 2, least_length:
     """
     suspects = written(suspected_lines(docs, bits), "suspected-lines")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "line_no")
+    # Written, so that the join below has plain shuffles on both sides: only such joins have their
+    # heavy keys split, and one line may stand in a third of all documents.
     repeated = (suspects.groupBy("key").agg(F.sum(F.col("first").cast("int")).alias("n"), F.min(place).alias("at"))
                 .where((F.col("n") >= least_documents) & (F.length(F.col("key").cast("string")) >= least_length)))
-    dropped = suspects.join(repeated, "key")
+    dropped = suspects.join(written(repeated, "repeated-lines"), "key")
     if keep_first:
         dropped = dropped.where(place != F.col("at"))
     drops = (dropped.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))

@@ -154,7 +154,8 @@ def group_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, radi
     groups = named.groupBy("component").agg(F.min("least").alias("component_id"), F.min("first").alias("kept"))
     by_print = named.select("fingerprint", "component").join(groups, "component").select(
         "fingerprint", "component_id", F.struct("kept.doc_id", "kept.text_hash").alias("kept"))
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "text_hash", "component_id", "kept")
+    # Written, so that a fingerprint with very many copies can be split in the join.
+    return prints.join(written(by_print, "groups"), "fingerprint").select("doc_id", "fingerprint", "text_hash", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:

@@ -144,8 +144,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
                 .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers = F.when((F.octet_length("html") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("original")),
                     F.col("original"))
-    # A payload shared by very many pages makes one key heavy; adaptive execution splits such joins.
-    planned = known.join(original, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
+    # A payload shared by very many pages makes one key heavy. Adaptive execution splits it, if both
+    # sides of the join are plain shuffles; hence the originals are written first.
+    planned = known.join(written(original, "originals"), "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, index = BundleWriter(), []
