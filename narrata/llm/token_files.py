@@ -30,19 +30,19 @@ from narrata.session import scratch_path, written
 MAGIC = b"TOKWM1\0\0"
 
 #: Token ids after which a shard ends.
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 2 << 20
 
 #: The id written after every document.
 END_ID = 1
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Parts of words whose ids a worker remembers before it starts afresh.
+REMEMBERED = 600_000
 
 _SIMPLE = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers each word's ids.
+    """Encodes texts word by word and remembers the ids.
 
     Words repeat far more often than tokenisers are fast. The ids of a text are those of its words
     only if the tokeniser drops white space and never looks across it; likewise, the ids of a plain
@@ -52,11 +52,12 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.ids: dict[bytes, bytes] = {}
+        self.ids: dict[str, bytes] = {"": b""}
+        self.ends: np.ndarray | None = None
         self.tokenizer = None
 
     def __getstate__(self):
-        return {"definition": self.definition, "ids": {}, "tokenizer": None}
+        return {"definition": self.definition, "ids": {"": b""}, "ends": None, "tokenizer": None}
 
     def _start(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
@@ -71,16 +72,41 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        parts = [(word,) for word in decoded]
-        if self.by_stem:
-            parts = [m.groups() if (m := _SIMPLE.fullmatch(word.lower())) else (word,) for word in decoded]
-        new = sorted({part for own in parts for part in own if part and part.encode() not in self.ids})
-        found = dict(zip(new, self._encode(new)))
-        for word, own in zip(words, parts):
-            self.ids[word] = b"".join(found[part] if part in found else self.ids[part.encode()] for part in own if part)
-        self.ids.update((part.encode(), ids) for part, ids in found.items())
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Plain words and runs of marks, many in one call where tokens show which ends a word."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or not stems:
+            return self._encode(stems)
+        if self.ends is None:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        together = b"".join(self._encode([" ".join(stems[n:n + 64]) for n in range(0, len(stems), 64)]))
+        stops = (4 * (np.flatnonzero(self.ends[np.frombuffer(together, "<u4")]) + 1)).tolist()
+        if len(stops) != len(stems):
+            return self._encode(stems)
+        return [together[start:stop] for start, stop in zip([0, *stops], stops)]
+
+    def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word. Only its parts are remembered, as words share most of them."""
+        parts = {}
+        stems, others = set(), set()
+        for word in words:
+            text = word.decode(errors="replace")
+            simple = _SIMPLE.fullmatch(text.lower()) if self.by_stem else None
+            if simple:
+                parts[word] = own = simple.groups()
+                stems.update(own)
+            else:
+                parts[word] = (text,)
+                others.add(text)
+        stems.discard("")
+        if len(self.ids) >= REMEMBERED:
+            self.ids = {"": b""}
+        for new, encode in ((stems, self._encode_stems), (others, self._encode)):
+            unknown = [part for part in new if part not in self.ids]
+            self.ids.update(zip(unknown, encode(unknown)))
+        return {word: b"".join([self.ids[part] for part in own]) for word, own in parts.items()}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -89,12 +115,8 @@ class WordEncoder:
         if not self.by_word:
             return self._encode([text.decode(errors="replace") for text in texts])
         split = [text.split() for text in texts]
-        if len(self.ids) >= REMEMBERED:
-            self.ids.clear()
-        unknown = {word for words in split for word in words} - self.ids.keys()
-        if unknown:
-            self._learn(sorted(unknown))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        ids = self._look_up(set().union(*split))
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 def pack_shard(doc_ids: list[int | None], counts: list[int], ids: np.ndarray) -> bytes:
