@@ -13,6 +13,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,13 +37,31 @@ SHARD_TOKENS = 2 << 20
 END_ID = 1
 
 #: Parts of words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
-_SIMPLE = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
+#: Longer texts are encoded in parts of about this many bytes, cut at white space.
+PART_BYTES = 1 << 20
+
+_SPACE = re.compile(rb"\s")
+
+# A run of lower-case letters (ASCII or Latin-1 in UTF-8) or of marks, where nothing else is left of
+# its word; any other word is taken whole.
+_LETTERS = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
+_MARKS = rb"[.,;:!?*%&#$()]"
+_PLAIN = re.compile(rb"%b|%b+" % (_LETTERS, _MARKS))
+_PIECE = re.compile(rb"%b(?=%b*+(?:\s|\Z))|%b++(?=\s|\Z)|\S+" % (_LETTERS, _MARKS, _MARKS))
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while len(text) - start > PART_BYTES and (space := _SPACE.search(text, start + PART_BYTES)):
+        yield text[start:space.start()]
+        start = space.start()
+    yield text[start:]
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids.
+    """Encodes texts piece by piece and remembers the ids.
 
     Words repeat far more often than tokenisers are fast. The ids of a text are those of its words
     only if the tokeniser drops white space and never looks across it; likewise, the ids of a plain
@@ -51,72 +70,67 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self.definition = definition
-        self.ids: dict[str, bytes] = {"": b""}
-        self.ends: np.ndarray | None = None
-        self.tokenizer = None
-
-    def __getstate__(self):
-        return {"definition": self.definition, "ids": {"": b""}, "ends": None, "tokenizer": None}
-
-    def _start(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(self.definition)
-        whole, *parts = self._encode(["Été, the\n\tWORD x:  Straße!? ...a,", "Été,", "the", "WORD", "x:", "Straße!?", "...a,"])
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.ids: dict[bytes, bytes] = {}
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        whole, *parts = self._encode([b"\xc3\x89t\xc3\xa9, the\n\tWORD x:  Stra\xc3\x9fe!? ...a,", b"\xc3\x89t\xc3\xa9,", b"the",
+                                      b"WORD", b"x:", b"Stra\xc3\x9fe!?", b"...a,"])
         self.by_word = whole == b"".join(parts)
-        whole, *parts = self._encode(["ÉTé,; Word.", "été", ",;", "word", "."])
-        self.by_stem = self.by_word and whole == b"".join(parts)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_stems(self, stems: list[str]) -> list[bytes]:
-        """Plain words and runs of marks, many in one call where tokens show which ends a word."""
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        if not suffix or not stems:
-            return self._encode(stems)
-        if self.ends is None:
-            vocabulary = self.tokenizer.get_vocab()
-            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        whole, *parts = self._encode([b"\xc3\xa9T\xc3\xa9,; Word. x*%&#$()!?:", b"\xc3\xa9t\xc3\xa9", b",;", b"word", b".", b"x", b"*%&#$()!?:"])
+        self.by_piece = self.by_word and whole == b"".join(parts)
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
             self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        together = b"".join(self._encode([" ".join(stems[n:n + 64]) for n in range(0, len(stems), 64)]))
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _encode_plain(self, pieces: list[bytes]) -> list[bytes]:
+        """Plain pieces, many in one call where tokens show which ends a word."""
+        if not self.ends.any():
+            return self._encode(pieces)
+        together = b"".join(self._encode([b" ".join(pieces[n:n + 64]) for n in range(0, len(pieces), 64)]))
         stops = (4 * (np.flatnonzero(self.ends[np.frombuffer(together, "<u4")]) + 1)).tolist()
-        if len(stops) != len(stems):
-            return self._encode(stems)
+        if len(stops) != len(pieces):
+            return self._encode(pieces)
         return [together[start:stop] for start, stop in zip([0, *stops], stops)]
 
-    def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word. Only its parts are remembered, as words share most of them."""
-        parts = {}
-        stems, others = set(), set()
-        for word in words:
-            text = word.decode(errors="replace")
-            simple = _SIMPLE.fullmatch(text.lower()) if self.by_stem else None
-            if simple:
-                parts[word] = own = simple.groups()
-                stems.update(own)
-            else:
-                parts[word] = (text,)
-                others.add(text)
-        stems.discard("")
+    def _pieces(self, text: bytes) -> list[bytes]:
+        lowered = text.lower()  # A-Z only
+        if not self.by_piece or any(token in lowered for token in self.added):
+            return text.split()
+        return _PIECE.findall(lowered)
+
+    def _encode_pieces(self, texts: list[bytes]) -> list[bytes]:
+        split = [self._pieces(text) for text in texts]
         if len(self.ids) >= REMEMBERED:
-            self.ids = {"": b""}
-        for new, encode in ((stems, self._encode_stems), (others, self._encode)):
-            unknown = [part for part in new if part not in self.ids]
-            self.ids.update(zip(unknown, encode(unknown)))
-        return {word: b"".join([self.ids[part] for part in own]) for word, own in parts.items()}
+            self.ids.clear()
+        unknown = set().union(*split).difference(self.ids)
+        plain = [piece for piece in unknown if self.by_piece and _PLAIN.fullmatch(piece)]
+        others = list(unknown.difference(plain))
+        for new, encode in ((plain, self._encode_plain), (others, self._encode)):
+            for n in range(0, len(new), 16384):
+                self.ids.update(zip(new[n:n + 16384], encode(new[n:n + 16384])))
+        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        if self.tokenizer is None:
-            self._start()
         if not self.by_word:
-            return self._encode([text.decode(errors="replace") for text in texts])
-        split = [text.split() for text in texts]
-        ids = self._look_up(set().union(*split))
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+            return self._encode(texts)
+        short = iter(self._encode_pieces([text for text in texts if len(text) <= PART_BYTES]))
+        return [next(short) if len(text) <= PART_BYTES else
+                b"".join(self._encode_pieces([part])[0] for part in _parts(text)) for text in texts]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a tokeniser's definition, kept by a Python worker from task to task."""
+    return WordEncoder(definition)
 
 
 def pack_shard(doc_ids: list[int | None], counts: list[int], ids: np.ndarray) -> bytes:
@@ -156,11 +170,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     the end id. Rows without a doc_id come first, and rows that share one follow each other by
     their text's hash.
     """
-    encoder = WordEncoder(Path(tokenizer).read_text())
+    definition = Path(tokenizer).read_text()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        doc_ids, held, tokens = [], [], 0
+        doc_ids, held, tokens, encoder = [], [], 0, word_encoder(definition)
 
         def close() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")

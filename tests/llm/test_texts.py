@@ -1,11 +1,14 @@
 """Classifiers, fingerprints and search structures on small made-up texts."""
 
+import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from narrata.llm import bucket_digest, decontaminate, mixing, quality, secrets, simhash, toxicity
+from narrata.llm.token_files import PART_BYTES, WordEncoder
 from narrata.llm.wavelet import WaveletMatrix
 
 
@@ -111,3 +114,14 @@ def test_source_factors_meet_their_targets():
     own = mixing.source_factors(tokens, wanted, factors)
     drawn = (tokens * np.minimum(1, own[:, None] * factors)).sum(axis=1)
     assert np.allclose(drawn, [7, 60, 3])  # the last source is smaller than its target
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(name):
+    # Made-up texts: marks, digits, other scripts, combining characters and special tokens in odd places.
+    texts = ["", "\u00c9 it's IT'S 'S <|ENDOFTEXT|> x<|endoftext|>y", "\u00e9a a\u0301 .\u0301 \u201c. a\u201c b\u201d. ...x x... a.b ab12 12.5 **'t",
+             "\u0391\u03a3 \u0130stanbul a\u00a0b \x1c a\x85b \x00", "\u00d7a a\u00f7 \u00df \u1e9e \u00b5 \ufb01 \u00b2\u00b3a", "\u65e5\u672c\u3002 \u30c6! \U0001f642. ($5.00) (abc) #tag a&b",
+             "Some words, again and again. " * (PART_BYTES // 20)]
+    encoder = WordEncoder((Path(os.environ["TOKENIZER_DIR"]) / name).read_text())
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])] == [e.ids for e in whole]
