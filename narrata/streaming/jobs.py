@@ -7,7 +7,9 @@ off: nothing is lost and nothing is counted twice.
 * Running aggregates (label histogram, validation summary) use complete output mode; each
   micro-batch overwrites the result table, so replaying a batch after a failure is harmless.
 * The CSV converter writes each micro-batch into its own batch folder, replacing that folder
-  on replay, and records which files it converted so that a re-delivered file is skipped.
+  on replay, and records which files it converted so that a re-delivered file is skipped. Its
+  records carry the smallest export_id of the file's deliveries, in whatever order they arrive;
+  the file is read in the encoding declared by the delivery that arrived first.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from narrata.sources.jsonl import write_text
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 EXPORTS_SCHEMA = ("export_id BIGINT, file_name STRING, encoding STRING, exported_at TIMESTAMP, "
                   "received_at TIMESTAMP, body BINARY")
+# A converted file: the smallest export_id seen so far, and the one its records were written under.
+CONVERTED_FILE = "file_name STRING, digest STRING, export_id BIGINT, converted_as BIGINT"
+CONVERTED_SCHEMA = f"{CONVERTED_FILE}, batch_id BIGINT"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -98,11 +103,18 @@ def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
         keyed = batch.select("export_id", "file_name", F.sha2(F.col("body"), 256).alias("digest"))
         firsts = keyed.groupBy("file_name", "digest").agg(F.min("export_id").alias("export_id"))
         seen_root = f"{output}/converted_files"
-        seen = (spark.read.parquet(seen_root).where(F.col("batch_id") < batch_id)
-                .select("file_name", "digest"))
-        firsts = firsts.join(seen, ["file_name", "digest"], "left_anti").cache()
-        (firsts.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}"))
-        fresh = batch.join(firsts.select("export_id"), "export_id", "left_semi")
+        seen = (spark.read.schema(CONVERTED_SCHEMA).parquet(seen_root).where(F.col("batch_id") < batch_id)
+                .groupBy("file_name", "digest")
+                .agg(F.min("export_id").alias("known_id"), F.min("converted_as").alias("converted_as")))
+        # New files, and repeats of converted ones that turn out to have the smaller id.
+        firsts = (firsts.join(seen, ["file_name", "digest"], "left")
+                  .where(F.col("known_id").isNull() | (F.col("export_id") < F.col("known_id")))
+                  .select("file_name", "digest", "export_id",
+                          F.coalesce("converted_as", "export_id").alias("converted_as")))
+        firsts.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
+        new = (spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
+               .where(F.col("export_id") == F.col("converted_as")).select("export_id"))
+        fresh = batch.join(new, "export_id", "left_semi")
         parsed = EX.parse_deliveries(fresh).cache()
         (parsed.where(F.col("reason").isNotNull()).select(*EX.KEYS, "reason")
          .write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}"))
@@ -115,7 +127,6 @@ def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
         write_text(written.select(chat_record_json(msgs).alias("record")), "record",
                    f"{output}/dataset/batch_id={batch_id}")
         parsed.unpersist()
-        firsts.unpersist()
     return run
 
 
@@ -127,14 +138,26 @@ def start_exports_to_chat(spark: SparkSession, landing: str, output: str, checkp
     ``output``/records); quarantined records under ``output``/quarantine.
     """
     # An empty table of converted files to start from (batch -1), so the first batch can read it.
-    (spark.createDataFrame([], "file_name STRING, digest STRING, export_id BIGINT")
+    (spark.createDataFrame([], CONVERTED_FILE)
      .write.mode("overwrite").parquet(f"{output}/converted_files/batch_id=-1"))
     exports = read_landing(spark, landing, EXPORTS_SCHEMA, max_files)
     return _start(exports, "exports_to_chat", _exports_batch(output), checkpoint, "append", once)
 
 
+def _under_first_ids(spark: SparkSession, output: str, rows: DataFrame) -> DataFrame:
+    """The rows under the smallest export_id of their file's deliveries."""
+    files = spark.read.schema(CONVERTED_SCHEMA).parquet(f"{output}/converted_files")
+    ids = files.groupBy(F.col("converted_as").alias("export_id")).agg(F.min("export_id").alias("first_id"))
+    others = [name for name in rows.columns if name != "export_id"]
+    return rows.join(ids, "export_id").select(F.col("first_id").alias("export_id"), *others)
+
+
 def converted_records(spark: SparkSession, output: str) -> DataFrame:
     """All chat texts written so far by the streaming converter."""
-    return spark.read.parquet(f"{output}/records").select(*EX.KEYS, "user_content", "assistant_content")
+    texts = spark.read.parquet(f"{output}/records").select(*EX.KEYS, "user_content", "assistant_content")
+    return _under_first_ids(spark, output, texts)
 
 
+def quarantined_records(spark: SparkSession, output: str) -> DataFrame:
+    """All records that the streaming converter could not convert so far, each with its reason."""
+    return _under_first_ids(spark, output, spark.read.parquet(f"{output}/quarantine").select(*EX.KEYS, "reason"))

@@ -50,3 +50,17 @@ def test_exports_stream_skips_redeliveries(spark, odd):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
     assert spark.read.text(f"{root}/out/dataset").count() == batch.count()
+
+
+def test_exports_stream_keeps_the_smallest_id_in_any_arrival_order(spark, odd):
+    root = tempfile.mkdtemp(prefix="narrata-stream-test-")
+    delivery = EX.first_delivery_exports(spark.read.parquet(f"{odd}/survey_exports.parquet")).orderBy("export_id").limit(1)
+    for export_id in (903, 901, 902):  # the same file three times, the stream restarted in between
+        delivery.withColumn("export_id", F.lit(export_id).cast("bigint")).write.mode("append").parquet(f"{root}/in")
+        _drain(J.start_exports_to_chat(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    batch = EX.chat_of_exports(spark.read.parquet(f"{root}/in"))
+    streamed = J.converted_records(spark, f"{root}/out")
+    assert {r.export_id for r in streamed.select("export_id").distinct().collect()} == {901}
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert {r.export_id for r in J.quarantined_records(spark, f"{root}/out").collect()} <= {901}
+    assert spark.read.text(f"{root}/out/dataset").count() == batch.count()
