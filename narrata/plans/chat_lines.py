@@ -273,7 +273,7 @@ class Sampling:
 
     sample: DataFrame        # file_name, line_no, label, line, position
     dataset_path: str
-    shortfall: DataFrame
+    shortfall: DataFrame     # label, available, sampled, quota of every label below its quota
     check: DataFrame         # balance summary of the re-read output
 
 
@@ -283,6 +283,7 @@ def sample_dataset(lines: DataFrame, dataset_path: str, total: int = S.TOTAL, st
 
     The labelled lines are written once as a table in the shared folder (the JSON is parsed a
     single time). The sample holds at most ``total`` rows, so it is written as one ordered file.
+    The labels below their quota are listed in a table beside it.
     """
     spark = lines.sparkSession
     q = total // strata
@@ -298,18 +299,27 @@ def sample_dataset(lines: DataFrame, dataset_path: str, total: int = S.TOTAL, st
     write_ordered_text(sample, "line", "position", dataset_path)
     reread = labelled_of(read_numbered_lines(spark, dataset_path))
     check = S.balance_summary(reread)
-    short = S.shortfall(counts, q, strata)
+    drawn = S.label_counts(sample).withColumnRenamed("records", "sampled")
+    short_path = dataset_path + "-shortfall"
+    (S.shortfall(counts, q, strata).join(drawn, "label", "left")
+     .select("label", "available", F.coalesce("sampled", F.lit(0)).cast("bigint").alias("sampled"), "quota")
+     .write.mode("overwrite").parquet(short_path))
+    short = spark.read.parquet(short_path)
     return Sampling(sample, dataset_path, short, check)
 
 
 def balanced_decile_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw, write (in position order) and check the balanced sample; returns the sample."""
     result = sample_dataset(chat_lines(spark, base_dir), scratch_path(spark, "balanced-sample"))
-    result.shortfall.collect()
     result.check.collect()
     return result.sample
 
 
+def sample_shortfall_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw and write the balanced sample; returns the written list of deciles below their quota."""
+    return sample_dataset(chat_lines(spark, base_dir), scratch_path(spark, "balanced-sample")).shortfall
+
+
 def balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw and write the balanced sample, re-read it and check the per-decile counts."""
     result = sample_dataset(chat_lines(spark, base_dir), scratch_path(spark, "balanced-sample"))

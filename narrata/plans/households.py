@@ -212,9 +212,16 @@ def assistant_response(spark: SparkSession, base_dir: str) -> DataFrame:
     return _paragraphs(spark, base_dir).select("row_id", H.assistant_response().alias("text"))
 
 
+def with_absent_columns(df: DataFrame) -> DataFrame:
+    """The table with every survey column that it lacks as NULL, so that texts use the defaults."""
+    present = {name.lower() for name in df.columns}
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in H.SURVEY_SCHEMA if f.name.lower() not in present])
+
+
 def narrated(df: DataFrame) -> DataFrame:
-    """(row_id, user_content, assistant_content) for a raw household table."""
-    return H.narrate(cleaned(spread(df, "row_id")))
+    """(row_id, user_content, assistant_content) for a raw household table; any survey column may be absent."""
+    return H.narrate(cleaned(with_absent_columns(spread(df, "row_id"))))
 
 
 def narrate_table(spark: SparkSession, base_dir: str) -> DataFrame:

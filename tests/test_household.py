@@ -240,3 +240,10 @@ def test_convert_then_sample_sizes(spark, odd):
     sizes = {r.label: r["count"] for r in got.groupBy("label").count().collect()}
     assert sizes == {k: min(100, n) for k, n in avail.items()}
     assert sorted(r.position for r in got.collect()) == list(range(1, sum(sizes.values()) + 1))
+
+
+def test_absent_columns_read_as_missing(spark, odd):
+    whole = HH.households(spark, odd)
+    absent = [name for name, _ in H.LIVESTOCK] + ["provinsi", "pbi_nas", H.AREA_COLUMN, H.SCORE_COLUMN]
+    nulls = whole.select(*[F.lit(None).cast(t).alias(n) if n in absent else n for n, t in whole.dtypes])
+    assert sorted(HH.narrated(whole.drop(*absent)).collect()) == sorted(HH.narrated(nulls).collect())

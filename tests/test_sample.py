@@ -1,7 +1,12 @@
 """Balanced sampling: exact per-label sizes, repeatability, independence of partitioning."""
 
+import json
+
 from narrata.operators import sample as S
 from narrata.plans import chat_lines as CL
+from narrata.session import scratch_path
+
+CHAT_LINES = "file_name string, line_no bigint, line string"
 
 
 def _kept(spark, base, parts):
@@ -85,3 +90,17 @@ def test_empty_input(spark):
     check = s.check.first()
     assert (check.total, check.balanced, check.complete) == (0, False, False)
     assert sorted(r.label for r in s.shortfall.collect()) == list(range(1, 11))
+
+
+def test_shortfall_is_listed_beside_the_sample(spark):
+    # Made-up chat lines: three of decile 1 (two of them equal), one of decile 2, one blank, one broken.
+    def line(decile):
+        turns = [("system", "s"), ("user", "u"), ("assistant", f"Skor Evaluasi: 1.00\nDesil Nasional: {decile}")]
+        return json.dumps({"messages": [{"role": role, "content": text} for role, text in turns]})
+
+    texts = [line(1), line(1), line(1) + " ", line(2), "", "{"]
+    lines = spark.createDataFrame([("f", n, text) for n, text in enumerate(texts, 1)], CHAT_LINES)
+    short = CL.sample_dataset(lines, scratch_path(spark, "sample"), total=30).shortfall
+    assert short.columns == ["label", "available", "sampled", "quota"]
+    expected = [(2, 1, 1, 3)] + [(label, 0, 0, 3) for label in range(3, 11)]
+    assert sorted(tuple(row) for row in short.collect()) == expected
