@@ -1,15 +1,10 @@
 """Benchmark passages in documents, slight edits included.
 
-Passages are compared word by word, without case and punctuation. The CGK embedding walks over a
-word sequence and writes out words, and after every step a shared random bit, chosen by step and
-word, says whether to move on. Sequences a few edits apart fall back into step, so edit distance
-turns into Hamming distance, and sampled places of the embedding serve as locality-sensitive hash
-keys. Windows of a document as long as an item are looked up by such keys, over and over with
-fresh walks, and every window found is verified by its exact edit distance.
-
-Windows that lack too many of the benchmark's pairs of neighbouring words can't be within the allowed distance (one
-edit breaks two pairs at most) and aren't embedded. This loses nothing and spares nearly all of a
-corpus the walks.
+Passages are compared word by word, without case and punctuation. An item that may have k edits is
+cut into k + 1 pieces. Edits can't touch all of them, so every passage within the limit holds a
+piece as it is, and looking up the pieces finds the places to compare, at any length of item and
+for any kind of edit. A place that lacks too many of the item's pairs of neighbouring words is
+passed over (one edit breaks two pairs at most), and the exact edit distance decides on the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from functools import reduce
-from math import ceil, floor, log
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -33,60 +28,93 @@ MAX_EDITED = 0.2
 #: Items of fewer words say nothing about where a text comes from and aren't searched.
 LEAST_WORDS = 5
 
-#: Places of the embedding in one key, the share of places on which a window at the largest distance
-#: still agrees with its item, and the share of such windows to find.
-KEY_PLACES = 3
-AGREEMENT = 0.5
-RECALL = 0.995
-
-#: Keys sampled from each walk.
-KEYS_PER_WALK = 5
-
 #: Characters of benchmark text sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_CHARACTERS = 32 << 20
 
+#: Words of text compared with items' pairs at once.
+COMPARED_WORDS = 1 << 20
+
 _WORD = re.compile(r"\w+")
-_PAIR_TABLE = 1 << 22
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
-def _pairs(ids: np.ndarray) -> np.ndarray:
-    """A table place for each pair of neighbouring words."""
-    return (ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64)
-            * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(42)).astype(np.int64)
+def _runs(ids: np.ndarray, length: int) -> np.ndarray:
+    """A key for each run of so many neighbouring words."""
+    keys = np.zeros(max(0, len(ids) - length + 1), np.uint64)
+    for at in range(length):
+        keys = (keys + ids[at:at + len(keys)]) * _FACTOR
+    return keys
+
+
+def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each row, ``count`` of them, row after row."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def _length_bit(length: int) -> np.uint64:
-    return np.uint64(1 << length % 64)
+class KeySet:
+    """Tells which keys may be among the given ones: all that are, and few others."""
 
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = max(16, (8 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[keys >> self.shift] = True
 
-def embed(windows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """CGK embedding of every row; ``steps`` holds a random odd factor for each step."""
-    rows, width = windows.shape
-    padded = np.hstack([windows, np.zeros((rows, 1), windows.dtype)])
-    at, row, out = np.zeros(rows, np.int64), np.arange(rows), np.empty((rows, len(steps)), np.uint64)
-    for step, factor in enumerate(steps):
-        word = padded[row, at].astype(np.uint64)
-        out[:, step] = word
-        at = np.minimum(at + ((word + np.uint64(1)) * factor >> np.uint64(63)).astype(np.int64), width)
-    return out
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        return self.table[keys >> self.shift]
 
 
-def edit_distances(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the least edit distance between the item and a beginning of the row, and that
-    beginning's length."""
-    columns = np.arange(windows.shape[1] + 1)
-    last = np.tile(columns, (len(windows), 1))
-    for n, word in enumerate(item, 1):
-        now = np.empty_like(last)
-        now[:, 0] = n
-        now[:, 1:] = np.minimum(last[:, :-1] + (windows != word), last[:, 1:] + 1)
-        last = np.minimum.accumulate(now - columns, axis=1) + columns
-    best = last.argmin(axis=1)
-    return last[np.arange(len(last)), best], best
+@dataclass
+class Pieces:
+    """Pieces of one length: their keys in order, and for each the item and its first and last place there."""
+
+    keys: np.ndarray
+    item: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    among: KeySet = field(init=False)
+
+    def __post_init__(self) -> None:
+        order = np.lexsort((self.first, self.item, self.keys))
+        keys, item = self.keys[order], self.item[order]
+        new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (item[1:] != item[:-1])])
+        self.keys, self.item, self.first = keys[new], item[new], self.first[order][new]
+        self.last = self.last[order][np.r_[new[1:], len(order)] - 1]
+        self.among = KeySet(self.keys)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each place whose key is a piece's, and the piece."""
+        at = np.flatnonzero(self.among(keys))
+        first = np.searchsorted(self.keys, keys[at])
+        count = np.searchsorted(self.keys, keys[at], side="right") - first
+        return np.repeat(at, count), _spread(first, count)
+
+
+def edit_distances(item: list[int], text: list[int], anchored: bool) -> list[int]:
+    """For each word of the text, the edit distance between the item and the text up to that word:
+    from the text's beginning if ``anchored``, else from wherever it is least.
+
+    Myers' algorithm: a column of the distance table is kept as its steps up and down, in one bit
+    for each word of the item.
+    """
+    places: dict[int, int] = {}
+    for n, word in enumerate(item):
+        places[word] = places.get(word, 0) | 1 << n
+    every, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    up, down, distance, distances = every, 0, len(item), []
+    for word in text:
+        same = places.get(word, 0)
+        level = ((same & up) + up ^ up) | same
+        more, less = (down | ~(level | up)) & every, up & level
+        distance += bool(more & last) - bool(less & last)
+        distances.append(distance)
+        more, less, same = more << 1 | anchored, less << 1, same | down
+        up, down = (less | ~(same | more)) & every, more & same & every
+    return distances
 
 
 @dataclass
@@ -98,38 +126,26 @@ class Benchmark:
     vocabulary: dict[str, int] = field(init=False)
 
     def __post_init__(self) -> None:
+        if not 0 <= self.max_edited < 1:
+            raise ValueError("max_edited must be at least 0 and less than 1")
         self.items = [item for item in self.items if len(item[1]) >= LEAST_WORDS]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, own in self.items for w in own}), 1)}
-        # For each pair of neighbouring words, one bit for each length of items that hold it.
-        self.known = np.zeros(_PAIR_TABLE, np.uint64)
-        self.by_length: dict[int, list[tuple[int | None, np.ndarray]]] = {}
-        for item_id, own in self.items:
-            ids = np.array([self.vocabulary[w] for w in own], np.uint32)
-            self.known[_pairs(ids)] |= _length_bit(len(ids))
-            self.by_length.setdefault(len(ids), []).append((item_id, ids))
-        # Pairs of one word repeated are left out: they fill junk texts.
-        self.pairs = {length: min(int((ids[1:] != ids[:-1]).sum()) for _, ids in items)
-                      for length, items in self.by_length.items()}
-        keys = ceil(log(1 - RECALL) / log(1 - AGREEMENT ** KEY_PLACES))
-        walks = ceil(keys / KEYS_PER_WALK)
-        # Lengths up to twice as long share their walks, so windows of all of them are embedded at once.
-        self.classes: dict[int, list[int]] = {}
-        for length in sorted(self.by_length):
-            self.classes.setdefault(length.bit_length(), []).append(length)
-        self.steps = {c: np.random.default_rng(c).integers(0, 1 << 63, (walks, ceil(1.5 * lengths[-1])), dtype=np.uint64)
-                      * np.uint64(2) + np.uint64(1) for c, lengths in self.classes.items()}
-        self.places = {length: [np.sort(np.random.default_rng([length, n]).choice(ceil(1.5 * length), KEY_PLACES, replace=False))
-                                for n in range(walks * KEYS_PER_WALK)] for length in self.by_length}
-        self.tables = {length: self._keys(np.stack([ids for _, ids in items]), length)
-                       for length, items in self.by_length.items()}
-
-    def _keys(self, windows: np.ndarray, length: int) -> np.ndarray:
-        """A row of keys for each walk and sample."""
-        embedded = [embed(windows, steps) for steps in self.steps[length.bit_length()]]
-        return self._sampled(embedded, length)
-
-    def _sampled(self, embedded: list[np.ndarray], length: int) -> np.ndarray:
-        return np.stack([_key(embedded[n // KEYS_PER_WALK], places) for n, places in enumerate(self.places[length])])
+        self.ids = [np.array([self.vocabulary[w] for w in own], np.uint32) for _, own in self.items]
+        self.sizes = np.array([len(ids) for ids in self.ids], np.int64)
+        self.edits = np.array([floor(self.max_edited * len(ids)) for ids in self.ids], np.int64)
+        pieces: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        for number, (ids, edits) in enumerate(zip(self.ids, self.edits.tolist())):
+            length = len(ids) // (edits + 1)
+            place = np.arange(edits + 1) * length
+            pieces.setdefault(length, []).append((_runs(ids, length)[place], np.full(edits + 1, number), place, place))
+        self.pieces = {length: Pieces(*map(np.concatenate, zip(*rows))) for length, rows in pieces.items()}
+        self.pairs = KeySet(np.concatenate([np.zeros(0, np.uint64), *(
+            self._own(_runs(ids, 2), number) for number, ids in enumerate(self.ids))]))
+
+    @staticmethod
+    def _own(pairs: np.ndarray, item: np.ndarray | int) -> np.ndarray:
+        """Keys of pairs as those of one item."""
+        return (pairs ^ np.asarray(item).astype(np.uint64)) * _FACTOR
 
     def search(self, texts: list[bytes]) -> list[tuple[int, int | None, int, int, int]]:
         """Matches as (text number, item_id, first word, number of words, edits).
@@ -139,70 +155,56 @@ class Benchmark:
         look = self.vocabulary.get
         own = [np.array([look(w, 0) for w in words(text)], np.uint32) for text in texts]
         ends = np.cumsum([len(ids) for ids in own])
-        if not self.items or not ends.size or ends[-1] < 2:
+        if not self.items or not ends.size or not ends[-1]:
             return []
-        ids = np.concatenate(own)
-        known = np.zeros(len(ids) + max(self.by_length), np.uint64)  # with room for windows beyond the end
-        real = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0) & (ids[:-1] != ids[1:]))
-        known[real + 1] = self.known[_pairs(ids)[real]]
-        found = []
-        for lengths in self.classes.values():
-            windows = [(length, *self._possible(length, known, ends)) for length in lengths]
-            windows = [w for w in windows if w[1].size]
-            if windows:
-                found += self._verify(windows, ids, ends)
+        ids, found = np.concatenate(own), []
+        pairs = np.append(_runs(ids, 2), np.uint64(0))
+        for length, pieces in self.pieces.items():
+            for item, begin, end in self._alike(pairs, *self._places(pieces, _runs(ids, length), ends)):
+                text = int(np.searchsorted(ends, begin, side="right"))
+                before = begin - (int(ends[text - 1]) if text else 0)
+                found += [(text, self.items[item][0], before + first, size, edits)
+                          for first, size, edits in self._matches(item, ids[begin:end].tolist())]
         return found
 
-    def _possible(self, length: int, known: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of windows with enough of the pairs of this length's items, and the texts they lie in."""
-        texts_end, edits = int(ends[-1]), floor(self.max_edited * length)
-        before = np.cumsum((known & _length_bit(length)).astype(bool), dtype=np.int32)
-        held = before[length - 1:length - 1 + texts_end] - before[:texts_end]
-        start = np.flatnonzero(held >= self.pairs[length] - 2 * edits)
-        text = np.searchsorted(ends, start, side="right")
-        inside = start + length - edits <= ends[text]
-        return start[inside], text[inside]
-
-    def _verify(self, windows: list[tuple[int, np.ndarray, np.ndarray]], ids: np.ndarray, ends: np.ndarray):
-        """Matches among the windows (length, starts, texts) of one class of lengths."""
-        widest = windows[-1][0]
-        start = np.concatenate([w[1] for w in windows])
-        length = np.repeat([w[0] for w in windows], [len(w[1]) for w in windows])
-        limit = np.minimum(start + length, ends[np.concatenate([w[2] for w in windows])])
-        places = start[:, None] + np.arange(widest)
-        cut = np.where(places < limit[:, None], ids[np.minimum(places, len(ids) - 1)], 0)
-        embedded = [embed(cut, steps) for steps in self.steps[widest.bit_length()]]
-        at = 0
-        for size, start, text in windows:
-            keys = self._sampled([e[at:at + len(start)] for e in embedded], size)
-            at += len(start)
-            for number, (item_id, item) in enumerate(self.by_length[size]):
-                near = np.flatnonzero((keys == self.tables[size][:, number, None]).any(axis=0))
-                if near.size:
-                    yield from self._matches(item_id, item, start[near], text[near], ids, ends)
-
-    def _matches(self, item_id: int | None, item: np.ndarray, start: np.ndarray, text: np.ndarray, ids: np.ndarray,
-                 ends: np.ndarray):
-        edits = floor(self.max_edited * len(item))
-        places = start[:, None] + np.arange(len(item) + edits)
-        windows = np.where(places < ends[text][:, None], ids[np.minimum(places, len(ids) - 1)], 0)
-        distance, size = edit_distances(item, windows)
-        taken: dict[int, list[tuple[int, int]]] = {}
-        for n in np.lexsort((start, distance)):
-            if distance[n] > edits:
-                break
-            t, first, end = int(text[n]), int(start[n]), int(start[n] + size[n])
-            spans = taken.setdefault(t, [])
-            if all(first >= b or end <= a for a, b in spans):
-                spans.append((first, end))
-                yield t, item_id, first - (int(ends[t - 1]) if t else 0), end - first, int(distance[n])
-
-
-def _key(embedded: np.ndarray, places: np.ndarray) -> np.ndarray:
-    key = np.zeros(len(embedded), np.uint64)
-    for place in places:
-        key = key * np.uint64(0x100000001B3) + embedded[:, place]
-    return key
+    def _places(self, pieces: Pieces, keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and the stretches of text, begin and end, that hold every match of them."""
+        at, piece = pieces.find(keys)
+        item = pieces.item[piece]
+        text, edits = np.searchsorted(ends, at, side="right"), self.edits[item]
+        begin = np.maximum(at - pieces.last[piece] - edits, np.r_[0, ends][text])
+        end = np.minimum(at - pieces.first[piece] + self.sizes[item] + edits, ends[text])
+        # Stretches of an item that overlap become one. Items are laid out one after the other for that.
+        shift = item * (ends[-1] + 1)
+        order = np.argsort(begin + shift, kind="stable")
+        item, begin, shift = item[order], begin[order], shift[order]
+        reach = np.maximum.accumulate(end[order] + shift)
+        new = np.flatnonzero(np.r_[True, (begin + shift)[1:] >= reach[:-1]][:len(order)])
+        return item[new], begin[new], (reach - shift)[np.r_[new[1:], len(order)][:len(new)] - 1]
+
+    def _alike(self, pairs: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray):
+        """The stretches with enough of their item's pairs."""
+        size = end - begin
+        part = np.cumsum(size) // COMPARED_WORDS
+        for rows in np.split(np.arange(len(item)), np.flatnonzero(np.diff(part)) + 1):
+            if rows.size:
+                held = self.pairs(self._own(pairs[_spread(begin[rows], size[rows])], np.repeat(item[rows], size[rows])))
+                count = np.add.reduceat(held, np.cumsum(size[rows]) - size[rows], dtype=np.int64)
+                rows = rows[count >= self.sizes[item[rows]] - 1 - 2 * self.edits[item[rows]]]
+                yield from zip(item[rows].tolist(), begin[rows].tolist(), end[rows].tolist())
+
+    def _matches(self, number: int, text: list[int]):
+        """First word, number of words and edits of each match of the item."""
+        item, edits = self.ids[number].tolist(), int(self.edits[number])
+        nearest = edit_distances(item[::-1], text[::-1], False)[::-1]  # of all windows that begin at a word
+        taken = bytearray(len(text))
+        for distance, first in sorted((d, n) for n, d in enumerate(nearest) if d <= edits):
+            if 1 in taken[first:first + len(item) - distance]:  # no window at this distance is shorter
+                continue
+            size = edit_distances(item, text[first:first + len(item) + edits], True).index(distance) + 1
+            if 1 not in taken[first:first + size]:
+                taken[first:first + size] = b"\1" * size
+                yield first, size, distance
 
 
 def benchmark_blocks(benchmark: DataFrame, max_edited: float = MAX_EDITED) -> list[Benchmark]:

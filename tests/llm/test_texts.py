@@ -108,6 +108,22 @@ def test_edited_passages_are_found_and_others_left():
     assert decontaminate.Benchmark([]).search([b"a b c"]) == []
 
 
+@pytest.mark.parametrize("length", [15, 59, 100, 400])
+@pytest.mark.parametrize("edit", ["delete", "insert", "replace"])
+def test_every_passage_at_the_edit_limit_is_found(length, edit):
+    rng = random.Random(length)
+    vocabulary = [f"word{i}" for i in range(2000)]
+    items = [(i, rng.choices(vocabulary, k=length)) for i in range(30)]
+    texts = []
+    for _, words in items:
+        places = set(rng.sample(range(length), length // 5))
+        edited = [w for n, word in enumerate(words) for w in (
+            [word] if n not in places else {"delete": [], "insert": ["new", word], "replace": ["other"]}[edit])]
+        texts.append(" ".join(rng.choices(vocabulary, k=30) + edited + rng.choices(vocabulary, k=30)).encode())
+    found = {(text, item) for text, item, *_ in decontaminate.Benchmark(items).search(texts)}
+    assert found == {(n, n) for n in range(30)}
+
+
 def test_source_factors_meet_their_targets():
     tokens = np.array([[10.0, 0, 5], [100, 50, 1], [1, 1, 1]])
     wanted, factors = np.array([7.0, 60, 5]), np.array([0.5, 2, 1])
