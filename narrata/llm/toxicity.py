@@ -45,36 +45,48 @@ def _beginnings(words: set[bytes]) -> set[bytes]:
     return {word[:n] for word in words for n in range(5, min(12, len(word)) + 1)}
 
 
-def train_dictionaries(sample: list[tuple[bytes, int]], least_share: float = 0.05,
-                       most: int = 100) -> tuple[bytes, bytes]:
+def _evidence(toxic: int, ordinary: int, texts: Counter) -> float:
+    """Log-likelihood ratio that a piece in so many texts of each kind comes up more in one kind."""
+    share = (toxic + ordinary) / texts.total()
+    return 2 * sum(n * log(n / (share * texts[label])) for n, label in ((toxic, 1), (ordinary, 0)) if n)
+
+
+def train_dictionaries(sample: list[tuple[bytes, int]], least_texts: int = 3, least_ratio: float = 4,
+                       least_evidence: float = 20) -> tuple[bytes, bytes]:
     """The toxic and the ordinary dictionary's content, strongest pieces last (cheapest to refer to).
 
-    The toxic one holds the beginnings of words that set toxic texts apart: their share of toxic
-    texts times the log ratio to their share of ordinary texts. The ordinary one holds the most
-    frequent other words.
+    The toxic one holds the beginnings of words that set toxic texts apart: each that ``least_texts``
+    toxic texts hold, whose share of toxic texts is ``least_ratio`` times that of ordinary texts, and
+    for which chance is no likely reason. Each is judged by itself, so the words of a rare language or
+    topic count however strong others are. Their order is by share of toxic texts times log ratio. The
+    ordinary one holds the most frequent other words, enough of them that common word parts in the
+    toxic one gain nothing.
     """
     texts = Counter(label for _, label in sample)
     toxic: Counter = Counter()
     for text, label in sample:
         if label:
             toxic.update(_beginnings(set(windows(text))))
-    toxic = Counter({piece: n for piece, n in toxic.items() if n >= max(2, 0.01 * texts[1])})
+    toxic = Counter({piece: n for piece, n in toxic.items() if n >= least_texts})
     ordinary, frequent = Counter(), Counter()
     for text, label in sample:
         if not label:
             words = windows(text)
             ordinary.update(_beginnings(set(words)) & toxic.keys())
             frequent.update(words)
-    gain = {piece: n / texts[1] * log((n + 0.5) / (texts[1] + 1) / ((ordinary[piece] + 0.5) / (texts[0] + 1)))
-            for piece, n in toxic.items()}
+    ratio = {piece: (n + 0.5) / (texts[1] + 1) / ((ordinary[piece] + 0.5) / (texts[0] + 1)) for piece, n in toxic.items()}
+    gain = {piece: n / texts[1] * log(ratio[piece]) for piece, n in toxic.items()
+            if ratio[piece] >= least_ratio and _evidence(n, ordinary[piece], texts) >= least_evidence}
     pieces: list[bytes] = []
+    chosen, begun = set(), set()
     for piece in sorted(gain, key=lambda p: (-gain[p], -len(p), p)):
-        if len(pieces) == most or gain[piece] <= 0 or gain[piece] < least_share * max(gain.values()):
-            break
-        if not any(piece.startswith(other) or other.startswith(piece) for other in pieces):
+        beginnings = {piece[:n] for n in range(1, len(piece) + 1)}
+        if piece not in begun and not beginnings & chosen:
             pieces.append(piece)
+            chosen.add(piece)
+            begun |= beginnings
     common = [word for word, _ in sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:3000]
-              if not word.startswith(tuple(pieces) or (b"\0",))][:300]
+              if not word.startswith(tuple(pieces) or (b"\0",))][:1500]
     return tuple(FRAME + b"".join(reversed(content)) + FRAME for content in (pieces, common))
 
 

@@ -47,6 +47,16 @@ def test_toxicity_on_held_out_texts():
     assert np.isfinite(model.score([b"", b" ", b"y" * 100_000])).all()
 
 
+def test_toxic_words_of_a_rare_language_are_learnt():
+    # Made-up texts; the marked words stand for abuse.
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    rows = [(" ".join(rng.choices(vocabulary, k=20) + [word] * bool(word)).encode(), int(bool(word)))
+            for word in ["wretched"] * 300 + ["schurke"] * 12 + [""] * 900]
+    toxic, _ = toxicity.train_dictionaries(rows)
+    assert b" wretched" in toxic and b" schurke" in toxic
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_classifiers_without_examples(module):
     assert ((0 <= module.train([]).score([b"", b"text"])) & (module.train([]).score([b"", b"text"]) <= 1)).all()
