@@ -1,6 +1,7 @@
 """Benchmark passages in documents, slight edits included.
 
-Passages are compared word by word, without case and punctuation. An item that may have k edits is
+Passages are compared word by word, without case and punctuation; in scripts without spaces each
+character counts as a word. An item that may have k edits is
 cut into k + 1 pieces. Edits can't touch all of them, so every passage within the limit holds a
 piece as it is, and looking up the pieces finds the places to compare, at any length of item and
 for any kind of edit. A place that lacks too many of the item's pairs of neighbouring words is
@@ -22,24 +23,30 @@ from pyspark.sql import functions as F
 from narrata.llm.texts import documents, keep_rows, map_texts
 from narrata.sources.tables import read_table
 
-#: A window matches an item if at most this share of the item's words is edited.
+#: A window matches an item if at most this share of the item's words is edited. Items of fewer than
+#: five words thus have to match exactly.
 MAX_EDITED = 0.2
 
-#: Items of fewer words say nothing about where a text comes from and aren't searched.
-LEAST_WORDS = 5
-
 #: Characters of benchmark text sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_CHARACTERS = 32 << 20
 
 #: Words of text compared with items' pairs at once.
 COMPARED_WORDS = 1 << 20
 
+# Letters and signs of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+_UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+             "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+             "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff")
 _WORD = re.compile(r"\w+")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
+# The first byte of every character from U+0800 on.
+_LATER_SCRIPT = re.compile(rb"[\xe0-\xf4]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+    pattern = _WORD_OR_CHARACTER if _LATER_SCRIPT.search(text) else _WORD
+    return pattern.findall(text.decode(errors="replace").lower())
 
 
 def _runs(ids: np.ndarray, length: int) -> np.ndarray:
@@ -128,7 +135,7 @@ class Benchmark:
     def __post_init__(self) -> None:
         if not 0 <= self.max_edited < 1:
             raise ValueError("max_edited must be at least 0 and less than 1")
-        self.items = [item for item in self.items if len(item[1]) >= LEAST_WORDS]
+        self.items = [item for item in self.items if item[1]]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, own in self.items for w in own}), 1)}
         self.ids = [np.array([self.vocabulary[w] for w in own], np.uint32) for _, own in self.items]
         self.sizes = np.array([len(ids) for ids in self.ids], np.int64)

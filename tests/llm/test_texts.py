@@ -134,6 +134,15 @@ def test_every_passage_at_the_edit_limit_is_found(length, edit):
     assert found == {(n, n) for n in range(30)}
 
 
+def test_short_items_and_scripts_without_spaces():
+    texts = ["Well, to be or  not, he said", "to be, not or", "\u4ed6\u8bf4\uff1a\u4eca\u5929\u5929\u6c14\u5f88\u597d\uff0c\u6211\u4eec\u53bb\u516c\u56ed\u3002",
+             "\u4eca\u5929\u5929\u6c14\u4e0d\u597d \u201cGPT\u201d", "\u0e27\u0e31\u0e19\u0e19\u0e35\u0e49\u0e2d\u0e32\u0e01\u0e32\u0e28\u0e14\u0e35\u0e21\u0e32\u0e01"]
+    items = ["To be or not", "\u5929\u6c14\u5f88\u597d", "\u4eca\u5929\u7684\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed", "gpt", "\u0e2d\u0e32\u0e01\u0e32\u0e28\u0e14\u0e35", "..."]
+    search = decontaminate.Benchmark([(n, decontaminate.words(item.encode())) for n, item in enumerate(items)]).search
+    assert sorted((text, item, edits) for text, item, _, _, edits in search([text.encode() for text in texts])) == [
+        (0, 0, 0), (2, 1, 0), (2, 2, 1), (3, 3, 0), (4, 4, 0)]
+
+
 def test_source_factors_meet_their_targets():
     tokens = np.array([[10.0, 0, 5], [100, 50, 1], [1, 1, 1]])
     wanted, factors = np.array([7.0, 60, 5]), np.array([0.5, 2, 1])
