@@ -132,16 +132,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(sample: list[tuple[bytes, int]], rounds: int = 3, steps: int = 150) -> LineField:
+def train(sample: list[tuple[bytes, int]], shift: float = 0.0, rounds: int = 3, steps: int = 150) -> LineField:
     """Fit the field to texts labelled good (1) or bad (0).
 
     All lines of a good text are good. Which lines of a bad text are bad isn't known: at first all
     are taken to be, and after each round those that the field thinks likeliest good are let off.
+    ``shift`` is added to the calibrated log odds.
     """
     labels = np.array([label for _, label in sample], float)
     field = LineField(np.zeros(read_lines([b""]).features.shape[1]), 0.5)
     if not sample:
-        return replace(field, calibrated=logistic.fit(np.zeros((0, 2)), labels))
+        return replace(field, calibrated=logistic.fit(np.zeros((0, 2)), labels, shift))
     lines = read_lines([text for text, _ in sample])
     good = labels[lines.text]
     weight = 1 / np.bincount(lines.text)[lines.text]  # a long text tells no more than a short one
@@ -152,7 +153,7 @@ def train(sample: list[tuple[bytes, int]], rounds: int = 3, steps: int = 150) ->
         begin = np.flatnonzero(np.r_[True, lines.text[1:] != lines.text[:-1]])
         worst = np.repeat(np.minimum.reduceat(marginal, begin), np.bincount(lines.text))
         good[(labels[lines.text] == 0) & (marginal == worst)] = 0.0
-    return replace(field, calibrated=logistic.fit(field.features([text for text, _ in sample]), labels))
+    return replace(field, calibrated=logistic.fit(field.features([text for text, _ in sample]), labels, shift))
 
 
 def _ascend(field: LineField, lines: Lines, good: np.ndarray, weight: np.ndarray, texts: int,
@@ -187,8 +188,8 @@ def keep_good(docs: DataFrame, model: LineField, least: float = 0.5) -> DataFram
 
 def train_on_labels(spark: SparkSession, docs: DataFrame, folder: str) -> LineField:
     """The field fitted to the folder's quality labels, without the held-out third."""
-    return train(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", TRAINING_ROWS,
-                                 remainder("doc_id", 3) != 1))
+    return train(*labelled_sample(docs, read_table(spark, folder, "labels"), "quality", TRAINING_ROWS,
+                                  remainder("doc_id", 3) != 1))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

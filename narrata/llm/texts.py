@@ -8,6 +8,7 @@ bounded by a slice however many rows a batch holds.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import log
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -74,19 +75,24 @@ def remainder(doc_id: str, divisor: int):
     return F.crc32(F.col(doc_id).cast("string")) % divisor
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn_from) -> list[tuple[bytes, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn_from) -> tuple[list[tuple[bytes, int]], float]:
     """Texts and labels to fit a classifier on, at most ``rows`` of them, each label alike.
 
     The labels are ranked by a hash of their document, so the draw is repeatable, and only the
     chosen rows meet the texts. Rows without a label or an id are left out, and so are texts above
     LONGEST_TRAINING_TEXT, which bounds what the driver receives.
+
+    The more frequent label is thinned out more. The second result is what to add to log odds learnt
+    from the sample to make them those of the whole table.
     """
     usable = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & learn_from)
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    counts = {row.label: row["count"] for row in usable.groupBy("label").count().collect()}
+    thinned = [max(1.0, counts.get(value, 0) / (rows // 2)) for value in (0, 1)]
     ranked = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
               for value in (0, 1)]
     chosen = F.broadcast(ranked[0].unionAll(ranked[1]))
     found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .where(F.length("text") <= LONGEST_TRAINING_TEXT)
              .join(chosen, "doc_id").orderBy("doc_id", "text"))
-    return [(row.text.encode(), row.label) for row in found.toLocalIterator()]
+    return [(row.text.encode(), row.label) for row in found.toLocalIterator()], log(thinned[1] / thinned[0])

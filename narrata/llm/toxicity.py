@@ -132,11 +132,11 @@ def _compressor(content: bytes):
                                     write_checksum=False, write_dict_id=False).compress
 
 
-def train(sample: list[tuple[bytes, int]]) -> Toxicity:
-    """Dictionaries and calibration from labelled texts (1 is toxic)."""
+def train(sample: list[tuple[bytes, int]], shift: float = 0.0) -> Toxicity:
+    """Dictionaries and calibration from labelled texts (1 is toxic); ``shift`` is added to the log odds."""
     model = Toxicity(*train_dictionaries(sample))
     features = np.array([model.features(text) for text, _ in sample]).reshape(len(sample), 2 + 2 * len(SAVINGS))
-    model.calibrated = logistic.fit(features, np.array([label for _, label in sample], float))
+    model.calibrated = logistic.fit(features, np.array([label for _, label in sample], float), shift)
     return model
 
 
@@ -153,8 +153,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out fifth."""
     docs = documents(spark, folder)
     held_out = remainder("doc_id", 5) == 0
-    model = train(labelled_sample(docs, read_table(spark, folder, "labels"), "toxic",
-                                  TRAINING_ROWS, ~held_out))
+    model = train(*labelled_sample(docs, read_table(spark, folder, "labels"), "toxic",
+                                   TRAINING_ROWS, ~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
