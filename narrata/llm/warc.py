@@ -94,6 +94,10 @@ class BundleReader:
         return zstandard.ZstdDecompressor().decompress(self.file.read(packed), max_output_size=whole)
 
 
+def _digest(payload: bytes) -> str:
+    return b32encode(sha1(payload).digest()).decode()
+
+
 def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record with its payload, or a revisit record that names an equal page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -102,7 +106,7 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
               ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
               ("WARC-Date", date),
               ("WARC-Target-URI", " ".join((url or "").split())),
-              ("WARC-Payload-Digest", f"sha1:{b32encode(sha1(payload).digest()).decode()}"),
+              ("WARC-Payload-Digest", f"sha1:{_digest(payload)}"),
               ("Content-Type", "application/http;msgtype=response"),
               ("Content-Length", str(len(block)))]
     if refers_to is not None:
@@ -184,7 +188,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives named in the column ``archive``.
 
     Returns page_id, url, payload (null for revisits), payload_bytes and payload_digest (both of
-    the full payload), record_type and refers_to.
+    the full payload), record_type and refers_to. Length and digest are those of the payload as read;
+    only revisits, which hold none, go by what their fields say.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,12 +208,14 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def _as_batch(records: list[tuple[dict[str, str], bytes, int]]) -> pa.RecordBatch:
     heads = [fields for fields, _, _ in records]
     kinds = [fields["WARC-Type"] for fields in heads]
+    payloads = [payload if kind == "response" else None for (_, payload, _), kind in zip(records, kinds)]
     return pa.RecordBatch.from_pydict({
         "page_id": pa.array([_page(f["WARC-Record-ID"]) for f in heads], pa.int64()),
         "url": pa.array([f["WARC-Target-URI"] for f in heads], pa.string()),
-        "payload": pa.array([p if kind == "response" else None for (_, p, _), kind in zip(records, kinds)], pa.binary()),
-        "payload_bytes": pa.array([int(f["Payload-Length"]) for f in heads], pa.int64()),
-        "payload_digest": pa.array([f["WARC-Payload-Digest"].removeprefix("sha1:") for f in heads], pa.string()),
+        "payload": pa.array(payloads, pa.binary()),
+        "payload_bytes": pa.array([int(f["Payload-Length"]) if p is None else len(p) for f, p in zip(heads, payloads)], pa.int64()),
+        "payload_digest": pa.array([f["WARC-Payload-Digest"].removeprefix("sha1:") if p is None else _digest(p)
+                                    for f, p in zip(heads, payloads)], pa.string()),
         "record_type": pa.array(kinds, pa.string()),
         "refers_to": pa.array([_page(f["WARC-Refers-To"]) if "WARC-Refers-To" in f else None for f in heads], pa.int64())})
 
