@@ -10,7 +10,9 @@ control characters inside strings, NaN/Infinity and repeated keys (last wins) ac
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ CHECKED_MESSAGES = 3
 REGION_CODE_PATTERN = r"(?U)\d(?<!\w\d)\d\.\d{2}(?:\.\d{2,5})?\b"
 ID16_PATTERN = r"(?U)\d(?<!\w\d)\d{15}\b"
 LONG_DIGITS_PATTERN = r"(?U)\d(?<!\w\d)(?<!PLN-\d)\d{7,}\b"
+LEAK_CODES = ("region_code", "id16", "long_digits")
 # The label marker at the end of the assistant message.
 LABEL_PATTERN = r"(?iU)Desil Nasional:\s*(\d+)"
 
@@ -165,10 +168,20 @@ def content_code(i: int) -> Column:
             .when(strip_ws(text) == "", F.lit("empty_content")))
 
 
-def message_text() -> Column:
-    """Contents of all object messages, in order, joined by spaces (non-strings count as empty)."""
+def without_lines(text: Column, starts: Sequence[str]) -> Column:
+    """The text without its lines that begin with one of these phrases. Lines end at a line feed."""
+    for start in starts:
+        text = F.regexp_replace(text, rf"(?md)^{re.escape(start)}[^\n]*\n?", "")
+    return text
+
+
+def message_text(exempt_lines: Sequence[str] = ()) -> Column:
+    """Contents of all object messages, in order, joined by spaces (non-strings count as empty).
+
+    Lines that begin with a phrase of ``exempt_lines`` are left out.
+    """
     objs = F.filter(F.col("messages"), lambda m: is_object(m))
-    return F.array_join(F.transform(objs, lambda m: F.coalesce(string_field(m, "content"), F.lit(""))),
+    return F.array_join(F.transform(objs, lambda m: without_lines(F.coalesce(string_field(m, "content"), F.lit("")), exempt_lines)),
                         " ")
 
 
@@ -233,10 +246,11 @@ def extract_label() -> Column:
     return F.when(usable, digits.try_cast("int"))
 
 
-def analyse(lines: DataFrame, carry=()) -> DataFrame:
+def analyse(lines: DataFrame, carry=(), exempt_lines: Sequence[str] = ()) -> DataFrame:
     """Every per-line check of scanned lines; callers select what they need.
 
-    Columns named in ``carry`` are passed through unchanged.
+    Columns named in ``carry`` are passed through unchanged. The leak checks ignore message lines
+    that begin with a phrase of ``exempt_lines``.
     """
     p = parse(lines, carry)
     per_msg = []
@@ -245,7 +259,7 @@ def analyse(lines: DataFrame, carry=()) -> DataFrame:
         per_msg += [F.when(present, role_code(i)).alias(f"role_code_{i}"),
                     F.when(present & is_object(_message(i)), content_code(i)).alias(f"content_code_{i}"),
                     present.alias(f"present_{i}")]
-    text = F.when(F.col("messages").isNotNull(), message_text())
+    text = F.when(F.col("messages").isNotNull(), message_text(exempt_lines))
     checked = p.select(
         "file_name", "line_no", "value", *carry, "valid", "messages",
         F.when(F.col("valid"), messages_code()).alias("messages_code"),
@@ -307,6 +321,18 @@ def summary(records: DataFrame, token_limit: int = TOKEN_LIMIT) -> DataFrame:
         F.col("estimated").cast("bigint").alias("estimated"))
 
 
+def summary_by_file(records: DataFrame, token_limit: int = TOKEN_LIMIT) -> DataFrame:
+    """One verdict for each file: findings of structure and of leaks, and token statistics.
+
+    One mergeable aggregate, so that a file of any size costs each task one row.
+    """
+    leaks = F.size(F.filter("findings", lambda f: f["code"].isin(*LEAK_CODES)))
+    return (records.select("file_name", "tokens", leaks.alias("leaks"), "n_errors").groupBy("file_name").agg(
+        F.count("*").alias("records"), F.sum(F.col("n_errors") - F.col("leaks")).alias("structure_errors"),
+        F.sum("leaks").alias("leak_errors"), (F.sum("n_errors") == 0).alias("passed"), F.avg("tokens").alias("tokens_mean"),
+        F.max("tokens").alias("tokens_max"), F.count_if(F.col("tokens") > token_limit).alias("over_limit")))
+
+
 def error_digest(records: DataFrame, per_line: int = 3, limit: int = 20) -> DataFrame:
     """The first ``limit`` findings in file order, at most ``per_line`` from each line."""
     exploded = records.where(F.col("n_errors") > 0).select(

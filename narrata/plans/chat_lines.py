@@ -7,6 +7,7 @@ DataFrame, for example one read from written JSONL files with ``read_numbered_li
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from narrata.functions.text import is_blank, strip_ws
 from narrata.operators import sample as S
 from narrata.operators import validate as V
+from narrata.presets.household import SCORE_PREFIX
 from narrata.session import scratch_path, spread
 from narrata.sources.jsonl import read_numbered_lines, scan_lines, write_ordered_text
 from narrata.sources.tables import read_table
@@ -30,12 +32,12 @@ def chat_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, TABLE), "file_name", "line_no")
 
 
-def analysed_of(lines: DataFrame) -> DataFrame:
+def analysed_of(lines: DataFrame, exempt_lines: Sequence[str] = ()) -> DataFrame:
     """Every per-line check of a lines table (file_name, line_no, line), non-blank lines only."""
     spark = lines.sparkSession
     # Repeated object keys are legal JSON; the parser must keep the last value, not fail.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return V.analyse(scan_lines(lines))
+    return V.analyse(scan_lines(lines), exempt_lines=exempt_lines)
 
 
 def _analysed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,9 +106,9 @@ def leak_long_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     return _leaks(spark, base_dir).select("file_name", "line_no", F.col("long_digits_match").alias("match"))
 
 
-def records_of(lines: DataFrame) -> DataFrame:
+def records_of(lines: DataFrame, exempt_lines: Sequence[str] = ()) -> DataFrame:
     """Ordered findings, their count and the token estimate per non-blank line."""
-    return V.validate_records(analysed_of(lines))
+    return V.validate_records(analysed_of(lines, exempt_lines))
 
 
 def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,15 +172,19 @@ class Validation:
     passed: bool
 
 
-def validate_dataset(lines: DataFrame, findings_path: str, token_limit: int = V.TOKEN_LIMIT) -> Validation:
+def validate_dataset(lines: DataFrame, findings_path: str, token_limit: int = V.TOKEN_LIMIT,
+                     exempt_lines: Sequence[str] = ()) -> Validation:
     """Validate a dataset of physical lines; write per-line findings and the digest as Parquet.
 
+    A score such as 45.50 looks like a region code. Phrases in ``exempt_lines`` keep message lines that
+    begin with them, such as the score line, out of the leak checks.
+
     The summary and the digest are computed from the written findings, so the JSON is parsed
     once and the lineage is cut at a table in the shared folder. ``passed`` is false when any
     finding exists; callers turn it into their exit status.
     """
     spark = lines.sparkSession
-    records_of(lines).write.mode("overwrite").parquet(findings_path)
+    records_of(lines, exempt_lines).write.mode("overwrite").parquet(findings_path)
     written = spark.read.parquet(findings_path)
     summary = V.summary(written, token_limit).select(*SUMMARY_COLUMNS)
     # The digest (at most 20 rows) is written beside the findings.
@@ -194,6 +200,25 @@ def validate_chat_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.summary
 
 
+def validate_files(lines: DataFrame, findings_path: str, token_limit: int = V.TOKEN_LIMIT,
+                   exempt_lines: Sequence[str] = ()) -> DataFrame:
+    """Validate each file of a lines table by itself; the findings per line are written as Parquet.
+
+    Returns file_name, records, structure_errors, leak_errors, passed, tokens_mean, tokens_max and
+    over_limit. A file of blank lines has no records and passes. ``exempt_lines`` as in ``validate_dataset``.
+    """
+    records_of(lines, exempt_lines).write.mode("overwrite").parquet(findings_path)
+    verdicts = V.summary_by_file(lines.sparkSession.read.parquet(findings_path), token_limit)
+    counted = {name: F.coalesce(name, F.lit(0)) for name in ("records", "structure_errors", "leak_errors", "over_limit")}
+    return (lines.select("file_name").distinct().join(verdicts, "file_name", "left")
+            .withColumns(counted | {"passed": F.coalesce("passed", F.lit(True))}))
+
+
+def validate_each_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One verdict for each chat file, its score lines exempt from the leak checks."""
+    return validate_files(chat_lines(spark, base_dir), scratch_path(spark, "findings"), exempt_lines=[SCORE_PREFIX.rstrip()])
+
+
 # --- labels and balanced sampling -------------------------------------------------------------
 
 def labelled_of(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from narrata.functions.text import is_blank, strip_ws
+from narrata.operators.chat import ROLES
 from narrata.session import num_partitions
 
 # At most this many input splits are broadcast as a line-offset table (about 150 bytes each).
@@ -55,6 +56,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
+def read_chat(spark: SparkSession, path: str) -> DataFrame:
+    """The contents of a written chat dataset: system_content, user_content and assistant_content."""
+    records = spark.read.schema("messages array<struct<role string, content string>>").json(path)
+    return records.select(*[F.get("messages", F.lit(i))["content"].alias(f"{role}_content") for i, role in enumerate(ROLES)])
+
+
 def write_text(df: DataFrame, column: str, path: str) -> None:
     """Write one column as UTF-8 text lines, replacing earlier output at ``path``."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
