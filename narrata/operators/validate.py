@@ -246,6 +246,20 @@ def extract_label() -> Column:
     return F.when(usable, digits.try_cast("int"))
 
 
+def _computed_once(analysed: DataFrame) -> DataFrame:
+    """Count the analysed lines, which keeps later filters on derived columns (valid, label) above this point.
+
+    The optimizer would otherwise copy the whole parse into a pushed-down filter, repeating it,
+    possibly below a repartition where fewer tasks run it.
+    """
+    return analysed.observe(f"analysed-lines-{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("lines"))
+
+
+def labelled(lines: DataFrame, carry=()) -> DataFrame:
+    """(file_name, line_no, value, label) of scanned lines, without the other checks."""
+    return _computed_once(parse(lines, carry).select("file_name", "line_no", "value", *carry, extract_label().alias("label")))
+
+
 def analyse(lines: DataFrame, carry=(), exempt_lines: Sequence[str] = ()) -> DataFrame:
     """Every per-line check of scanned lines; callers select what they need.
 
@@ -266,10 +280,7 @@ def analyse(lines: DataFrame, carry=(), exempt_lines: Sequence[str] = ()) -> Dat
         F.when(F.col("messages").isNotNull(), F.size("messages")).alias("n_messages"),
         *per_msg, text.alias("text"),
         token_estimate().alias("tokens"), extract_label().alias("label"))
-    # Counting the analysed lines also keeps later filters on derived columns (valid, label)
-    # above this point: the optimizer would otherwise copy the whole parse into a pushed-down
-    # filter, repeating it, possibly below a repartition where fewer tasks run it.
-    return checked.observe(f"analysed-lines-{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("lines"))
+    return _computed_once(checked)
 
 
 def _finding(code: Column, index: Column | None = None, detail: Column | None = None) -> Column:
@@ -345,16 +356,17 @@ def error_digest(records: DataFrame, per_line: int = 3, limit: int = 20) -> Data
                       F.col("f.detail").alias("detail"))
 
 
-def preview(analysed: DataFrame, n: int = 5, pool: int = 1000, seed: int = 42, cut: int = 400) -> DataFrame:
-    """A seeded preview of ``n`` of the first ``pool`` lines, one row per message.
+def preview(scanned: DataFrame, n: int = 5, pool: int = 1000, seed: int = 42, cut: int = 400) -> DataFrame:
+    """A seeded preview of ``n`` of the first ``pool`` scanned lines, one row per message.
 
-    The pool and the draw are both top-k queries, so no task ever holds more than ``pool`` rows.
+    The pool and the draw are both top-k queries, so no task ever holds more than ``pool`` rows, and
+    only the drawn lines are parsed.
     """
-    first = analysed.orderBy("file_name", "line_no").limit(pool)
+    first = scanned.orderBy("file_name", "line_no").limit(pool)
     draw_key = F.xxhash64(F.lit(seed), F.col("file_name"), F.col("line_no"))
     drawn = first.select("*", draw_key.alias("k")).orderBy("k", "file_name", "line_no").limit(n)
-    numbered = drawn.select("*", F.row_number().over(Window.orderBy("k", "file_name", "line_no"))
-                            .cast("int").alias("sample_no"))
+    numbered = parse(drawn.select("*", F.row_number().over(Window.orderBy("k", "file_name", "line_no"))
+                                  .cast("int").alias("sample_no")), carry=("sample_no",))
     msgs = numbered.select("sample_no", "file_name", "line_no", "messages",
                            F.posexplode_outer("messages").alias("i", "m"))
     content = string_field(F.col("m"), "content")

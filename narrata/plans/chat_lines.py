@@ -155,7 +155,8 @@ def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """A seeded preview of five of the first thousand lines, one row per message."""
-    return V.preview(_analysed(spark, base_dir))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return V.preview(scan_lines(read_table(spark, base_dir, TABLE)))
 
 
 SUMMARY_COLUMNS = ("records", "errors", "passed", "tokens_mean", "tokens_min", "tokens_max",
@@ -223,8 +224,8 @@ def validate_each_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labelled_of(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, label, line) of non-blank lines, label NULL when absent or invalid."""
-    a = analysed_of(lines)
-    return a.select("file_name", "line_no", "label", F.col("value").alias("line"))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return V.labelled(scan_lines(lines)).select("file_name", "line_no", "label", F.col("value").alias("line"))
 
 
 def extract_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,30 +238,25 @@ def kept_of(lines: DataFrame) -> DataFrame:
     return labelled_of(lines).where(F.col("label").between(1, S.STRATA))
 
 
-def _kept_raw(lines: DataFrame) -> DataFrame:
-    """Kept lines with the raw line text unchanged (for writing the sample)."""
-    spark = lines.sparkSession
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    raw = lines.where(~is_blank(F.col("line"))).select(
-        "file_name", "line_no", "line", strip_ws(F.col("line")).alias("value"))
-    a = V.analyse(raw, carry=("line",))
-    return (a.select("file_name", "line_no", "label", "line")
-            .where(F.col("label").between(1, S.STRATA)))
+def stored_labels(lines: DataFrame, path: str) -> DataFrame:
+    """The kept lines' keys and labels, written as a small table, so that the JSON is parsed once."""
+    kept_of(lines).select("file_name", "line_no", "label").write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def tally(lines: DataFrame) -> DataFrame:
+    """One row: lines read, blank ones, lines without a usable decile, and lines kept."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    scanned = lines.select("file_name", "line_no", strip_ws(F.col("line")).alias("value"), is_blank(F.col("line")).alias("blank"))
+    kept = F.coalesce(F.col("label").between(1, S.STRATA), F.lit(False))
+    return V.labelled(scanned, carry=("blank",)).agg(
+        F.count("*").alias("lines"), F.count_if("blank").alias("blank"), F.count_if(~F.col("blank") & ~kept).alias("skipped"),
+        F.count_if(kept).alias("kept"))
 
 
 def filter_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tallies of lines read, blank, skipped and kept by the decile filter."""
-    lines = chat_lines(spark, base_dir)
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    scanned = lines.select("file_name", "line_no", strip_ws(F.col("line")).alias("value"),
-                           is_blank(F.col("line")).alias("blank"))
-    a = V.analyse(scanned.where(~F.col("blank")).drop("blank"))
-    kept = a.agg(F.count_if(F.col("label").between(1, S.STRATA)).alias("kept"),
-                 F.count(F.lit(1)).alias("nonblank"))
-    totals = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("blank"))
-    return totals.crossJoin(kept).select(
-        F.col("lines").cast("bigint"), F.col("blank").cast("bigint"),
-        (F.col("nonblank") - F.col("kept")).cast("bigint").alias("skipped"), F.col("kept").cast("bigint"))
+    return tally(chat_lines(spark, base_dir))
 
 
 def label_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,7 +284,7 @@ def shuffle_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_balanced_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each kept line chosen independently with its decile's rate min(1, quota / available)."""
-    kept = kept_of(chat_lines(spark, base_dir)).select("file_name", "line_no", "label")
+    kept = stored_labels(chat_lines(spark, base_dir), scratch_path(spark, "labels"))
     return S.bernoulli_sample(kept, S.quota())
 
 
@@ -306,27 +302,26 @@ def sample_dataset(lines: DataFrame, dataset_path: str, total: int = S.TOTAL, st
                    seed: int = S.SEED) -> Sampling:
     """Draw the balanced sample, write it as JSON lines in position order, then re-read and check.
 
-    The labelled lines are written once as a table in the shared folder (the JSON is parsed a
-    single time). The sample holds at most ``total`` rows, so it is written as one ordered file.
-    The labels below their quota are listed in a table beside it.
+    The labels are read from the JSON once and kept as a small table of keys. The draw works on those
+    alone, and only the chosen lines are then fetched with their text. The sample holds at most
+    ``total`` rows, so it is written as one ordered file. The labels below their quota are listed in a
+    table beside it.
     """
     spark = lines.sparkSession
     q = total // strata
-    kept_path = dataset_path + "-labelled"
-    _kept_raw(lines).write.mode("overwrite").parquet(kept_path)
-    kept = spark.read.parquet(kept_path)
-    counts = S.label_counts(kept).cache()
-    chosen = S.balanced_sample(kept, q, seed, counts=counts)
-    sample = S.shuffled_positions(chosen, seed).select("file_name", "line_no", "label", "line", "position")
+    kept = stored_labels(lines, dataset_path + "-labels")
+    drawn_path = dataset_path + "-drawn"
+    S.shuffled_positions(S.balanced_sample(kept, q, seed), seed).write.mode("overwrite").parquet(drawn_path)
     table_path = dataset_path + "-table"
-    sample.write.mode("overwrite").parquet(table_path)
+    (lines.select("file_name", "line_no", "line").join(spark.read.parquet(drawn_path), ["file_name", "line_no"])
+     .select("file_name", "line_no", "label", "line", "position").dropDuplicates(["position"]).write.mode("overwrite").parquet(table_path))
     sample = spark.read.parquet(table_path)
     write_ordered_text(sample, "line", "position", dataset_path)
     reread = labelled_of(read_numbered_lines(spark, dataset_path))
     check = S.balance_summary(reread)
     drawn = S.label_counts(sample).withColumnRenamed("records", "sampled")
     short_path = dataset_path + "-shortfall"
-    (S.shortfall(counts, q, strata).join(drawn, "label", "left")
+    (S.shortfall(S.label_counts(kept), q, strata).join(drawn, "label", "left")
      .select("label", "available", F.coalesce("sampled", F.lit(0)).cast("bigint").alias("sampled"), "quota")
      .write.mode("overwrite").parquet(short_path))
     short = spark.read.parquet(short_path)

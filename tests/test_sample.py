@@ -1,6 +1,7 @@
 """Balanced sampling: exact per-label sizes, repeatability, independence of partitioning."""
 
 import json
+from collections import Counter
 
 from narrata.operators import sample as S
 from narrata.plans import chat_lines as CL
@@ -28,17 +29,14 @@ def test_exact_sizes_and_repeatable(spark, odd):
     assert key(a) != key(c)
 
 
-def test_threshold_fallback_keeps_counts_exact(spark):
-    # A tiny quota margin forces the re-ranking path for some labels.
+def test_counts_are_exact_for_quotas_of_any_size(spark, monkeypatch):
     rows = [("f", i, 1 + i % 3) for i in range(3000)]
     kept = spark.createDataFrame(rows, "file_name string, line_no bigint, label int")
-    old = S.THRESHOLD_MARGIN
-    try:
-        S.THRESHOLD_MARGIN = 1.0
-        got = S.balanced_sample(kept, 400)
-        assert {r.label: r["count"] for r in got.groupBy("label").count().collect()} == {1: 400, 2: 400, 3: 400}
-    finally:
-        S.THRESHOLD_MARGIN = old
+    whole = sorted(map(tuple, S.balanced_sample(kept, 400).collect()))
+    assert Counter(label for *_, label in whole) == {1: 400, 2: 400, 3: 400}
+    # Ranked in parts first, the draw is the same.
+    monkeypatch.setattr(S, "LARGE_QUOTA", 10)
+    assert sorted(map(tuple, S.balanced_sample(kept, 400).collect())) == whole
 
 
 def test_shuffle_is_a_permutation_not_grouped(spark, odd):
