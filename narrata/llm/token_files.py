@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from narrata.llm.shared_files import dealt_to_readers, open_file, write_file
 from narrata.llm.texts import documents, slices
 from narrata.llm.wavelet import WaveletMatrix
-from narrata.session import scratch_path, written
+from narrata.session import discard, scratch_path, written
 
 MAGIC = b"TOKWM1\0\0"
 
@@ -162,42 +162,64 @@ def unpack_shard(content: bytes) -> tuple[list[int | None], np.ndarray, WaveletM
             WaveletMatrix(header["tokens"], planes))
 
 
+def encoded(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
+    """(doc_id, mix, width, ids) of every document, encoded where it is read.
+
+    The ids, end id included, are little-endian integers of ``width`` bytes: two if the whole
+    vocabulary fits. ``mix`` is a hash of the text that orders documents of one doc_id.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(definition)
+        width = 2 if max(len(encoder.ends) - 1, end_id) < 1 << 16 else 4
+        end = np.array([end_id], f"<u{width}").tobytes()
+        for batch in batches:
+            for rows, texts in slices(batch):
+                ids = [np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() + end for ids in encoder.encode(texts)]
+                yield pa.RecordBatch.from_pydict({"doc_id": rows.column(0), "mix": rows.column(1),
+                                                  "width": np.full(len(ids), width, np.int32), "ids": pa.array(ids, pa.binary())})
+
+    return docs.select("doc_id", F.xxhash64("text").alias("mix"), "text").mapInArrow(run, "doc_id long, mix long, width int, ids binary")
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Tokenise the documents into shard files under the folder, in ascending doc_id order.
 
     ``tokenizer`` is the path of a tokenizers file, read by the driver. Returns one row for each
     shard: file, start (tokens before it), n_documents and n_tokens. A null text has no tokens but
     the end id. Rows without a doc_id come first, and rows that share one follow each other by
-    their text's hash.
+    their text's hash. Only ids are shuffled and sorted, never texts.
     """
-    definition = Path(tokenizer).read_text()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        doc_ids, held, tokens, encoder = [], [], 0, word_encoder(definition)
+        part, number = TaskContext.get().partitionId(), 0
+        doc_ids, held, tokens = [], [], 0
+        word_encoder.cache_clear()  # a worker that encoded before needs its memory for shards now
 
         def close() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            file = write_file(folder, ".tokens", pack_shard(doc_ids, [len(h) // 4 for h in held], ids))
+            ids = np.concatenate(held)
+            file = write_file(folder, ".tokens", pack_shard(doc_ids, [len(h) for h in held], ids))
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "file": [file],
                 "n_documents": pa.array([len(doc_ids)], pa.int64()), "n_tokens": pa.array([len(ids)], pa.int64())})
 
         for batch in batches:
-            for rows, texts in slices(batch):
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
-                    doc_ids.append(doc_id)
-                    held.append(ids + end)
-                    tokens += len(ids) // 4 + 1
-                    if tokens >= SHARD_TOKENS:
-                        yield close()
-                        number, doc_ids, held, tokens = number + 1, [], [], 0
+            for doc_id, width, ids in zip(*(column.to_pylist() for column in batch.columns)):
+                doc_ids.append(doc_id)
+                held.append(np.frombuffer(ids, f"<u{width}"))
+                tokens += len(held[-1])
+                if tokens >= SHARD_TOKENS:
+                    yield close()
+                    number, doc_ids, held, tokens = number + 1, [], [], 0
         if doc_ids:
             yield close()
 
     order = F.col("doc_id").asc_nulls_first()
-    dealt = docs.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order, F.xxhash64("text"))
+    # Written first: dealing out by ranges looks at the ids beforehand, and would encode everything twice.
+    rows = written(encoded(docs, Path(tokenizer).read_text(), end_id), "token-ids")
+    dealt = rows.repartitionByRange(order).sortWithinPartitions(order, "mix").select("doc_id", "width", "ids")
     shards = written(dealt.mapInArrow(run, "part int, number int, file string, n_documents long, n_tokens long"), "shards")
+    discard(rows)
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
     return shards.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"),
                          "n_documents", "n_tokens")
