@@ -42,7 +42,7 @@ _END_MARK = "\u0001narrata-end-of-value\u0002"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
            "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false",
            "allowBackslashEscapingAnyCharacter": "false", "allowComments": "false",
-           "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
+           "allowUnquotedFieldNames": "false", "maxNumLen": str(2**31 - 1), "mode": "PERMISSIVE"}
 
 
 def _wrapped(value: Column) -> Column:
@@ -96,19 +96,21 @@ def string_field(v: Column, name: str) -> Column:
     return F.when(kind(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-# A JSON string, or a non-finite number token outside strings.
-_NONFINITE = r'("(?:[^"\\]|\\.)*+")|(-?Infinity|NaN)'
+# A number that the VARIANT parser refuses: not finite, or of very many digits.
+_REFUSED = r"-?Infinity|NaN|-?[0-9][0-9.eE+-]{300,}+"
+# A JSON string, or such a number outside strings.
+_STRING_OR_REFUSED = rf'("(?:[^"\\]|\\.)*+")|({_REFUSED})'
 
 
-def nonfinite_as_null(value: Column) -> Column:
-    """The JSON text with NaN and Infinity tokens outside strings written as null.
+def refused_as_null(value: Column) -> Column:
+    """The JSON text with numbers outside strings that the VARIANT parser refuses written as null.
 
-    Every check treats a non-finite number exactly like null (neither is a list, an object or
-    a string), so the rewritten text can stand in for the original. A NUL character, which a
-    valid JSON text cannot hold raw, marks the tokens between the two replacements.
+    Every check treats a number exactly like null (neither is a list, an object or a string), so the
+    rewritten text can stand in for the original. A NUL character, which a valid JSON text cannot hold
+    raw, marks the tokens between the two replacements.
     """
-    marked = F.regexp_replace(value, _NONFINITE, "$1\u0000$2")
-    return F.regexp_replace(F.regexp_replace(marked, "\u0000(-?Infinity|NaN)", "null"), "\u0000", "")
+    marked = F.regexp_replace(value, _STRING_OR_REFUSED, "$1\u0000$2")
+    return F.regexp_replace(F.regexp_replace(marked, f"\u0000({_REFUSED})", "null"), "\u0000", "")
 
 
 def parse(lines: DataFrame, carry=()) -> DataFrame:
@@ -118,16 +120,16 @@ def parse(lines: DataFrame, carry=()) -> DataFrame:
     """
     keep = ["file_name", "line_no", "value", *carry]
     # One VARIANT parse of the wrapped line gives both validity and the record. The stricter
-    # text check runs only when that parse fails (NaN and Infinity are valid but not VARIANT).
+    # text check runs only when that parse fails (NaN, Infinity and very long numbers are valid but not VARIANT).
     wrapped = lines.select(*keep, parsed_wrapped(F.col("value")).alias("wv"))
     ok = wrapped_ok(F.col("wv"))
     parsed = wrapped.select(*keep, ok.alias("ok"), "wv").select(
         *keep,
         F.when(F.col("ok"), F.lit(True)).otherwise(valid_json(F.col("value"))).alias("valid"),
         F.when(F.col("ok"), F.try_variant_get(F.col("wv"), "$[0]", "variant")).alias("record"))
-    # Valid lines the VARIANT parser refused hold NaN or Infinity; parse them without those.
+    # Valid lines the VARIANT parser refused hold such numbers; parse them without those.
     parsed = parsed.select(*keep, "valid", F.coalesce(
-        F.col("record"), F.when(F.col("valid"), F.try_parse_json(nonfinite_as_null(F.col("value"))))
+        F.col("record"), F.when(F.col("valid"), F.try_parse_json(refused_as_null(F.col("value"))))
     ).alias("record"))
     # A valid, stripped JSON text is an object exactly when it starts with '{'; this avoids
     # computing the schema of the whole record just to learn its top-level type.
