@@ -6,31 +6,36 @@ off: nothing is lost and nothing is counted twice.
 
 * Running aggregates (label histogram, validation summary) use complete output mode; each
   micro-batch overwrites the result table, so replaying a batch after a failure is harmless.
-* The CSV converter writes each micro-batch into its own batch folder, replacing that folder
-  on replay, and records which files it converted so that a re-delivered file is skipped. Its
-  records carry the smallest export_id of the file's deliveries, in whatever order they arrive;
-  the file is read in the encoding declared by the delivery that arrived first.
+* The CSV converter keeps the files that it has seen as keyed streaming state, so a batch takes
+  as long after a year as on the first day. It writes each micro-batch into its own batch folder,
+  replacing that folder on replay, and skips files that are delivered again. Its records carry the
+  smallest export_id of the file's deliveries, in whatever order they arrive, and the file is read
+  in the encoding that this delivery declares.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from narrata.operators import validate as V
 from narrata.operators.chat import chat_messages, chat_record_json
 from narrata.plans import chat_lines as CL
 from narrata.plans import exports as EX
 from narrata.presets import household as H
+from narrata.sources import csv_exports as X
 from narrata.sources.jsonl import write_text
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 EXPORTS_SCHEMA = ("export_id BIGINT, file_name STRING, encoding STRING, exported_at TIMESTAMP, "
                   "received_at TIMESTAMP, body BINARY")
-# A converted file: the smallest export_id seen so far, and the one its records were written under.
-CONVERTED_FILE = "file_name STRING, digest STRING, export_id BIGINT, converted_as BIGINT"
-CONVERTED_SCHEMA = f"{CONVERTED_FILE}, batch_id BIGINT"
+# A delivered file: the smallest export_id seen so far, and the one its records were written under.
+SEEN_SCHEMA = "file_name STRING, digest STRING, export_id BIGINT, converted_as BIGINT"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -96,25 +101,31 @@ def start_validation_summary(spark: SparkSession, landing: str, result_path: str
                   checkpoint, "complete", once)
 
 
+def news_of_file(key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the deliveries of one file, the same name and body, add to what is known of it.
+
+    A new file is passed on with its body. A delivery with a smaller export_id than all before only
+    renames the file's records, unless it declares another encoding: then the file is converted again.
+    """
+    export_id, encoding, body = min(((row.export_id, (row.encoding or "").lower() or X.DEFAULT_ENCODING, row.body)
+                                     for batch in batches for row in batch.itertuples()), key=lambda row: row[0])
+    known_id, known_encoding, converted_as = state.get if state.exists else (None, None, None)
+    if known_id is not None and known_id <= export_id:
+        return
+    convert = encoding != known_encoding
+    converted_as = export_id if convert else converted_as
+    state.update((export_id, encoding, converted_as))
+    yield pd.DataFrame({"file_name": [key[0]], "digest": [key[1]], "export_id": [export_id], "converted_as": [converted_as],
+                        "encoding": [encoding], "body": [body if convert else None]})
+
+
 def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
-    """foreachBatch body: convert the deliveries of one micro-batch, skipping seen files."""
+    """foreachBatch body: note the files of one micro-batch, and convert those that come with a body."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = batch.select("export_id", "file_name", F.sha2(F.col("body"), 256).alias("digest"))
-        firsts = keyed.groupBy("file_name", "digest").agg(F.min("export_id").alias("export_id"))
-        seen_root = f"{output}/converted_files"
-        seen = (spark.read.schema(CONVERTED_SCHEMA).parquet(seen_root).where(F.col("batch_id") < batch_id)
-                .groupBy("file_name", "digest")
-                .agg(F.min("export_id").alias("known_id"), F.min("converted_as").alias("converted_as")))
-        # New files, and repeats of converted ones that turn out to have the smaller id.
-        firsts = (firsts.join(seen, ["file_name", "digest"], "left")
-                  .where(F.col("known_id").isNull() | (F.col("export_id") < F.col("known_id")))
-                  .select("file_name", "digest", "export_id",
-                          F.coalesce("converted_as", "export_id").alias("converted_as")))
-        firsts.write.mode("overwrite").parquet(f"{seen_root}/batch_id={batch_id}")
-        new = (spark.read.parquet(f"{seen_root}/batch_id={batch_id}")
-               .where(F.col("export_id") == F.col("converted_as")).select("export_id"))
-        fresh = batch.join(new, "export_id", "left_semi")
+        news = batch.persist()
+        news.select("file_name", "digest", "export_id", "converted_as").write.mode("overwrite").parquet(f"{output}/files/batch_id={batch_id}")
+        fresh = news.where("body IS NOT NULL").select(F.col("converted_as").alias("export_id"), "file_name", "encoding", "body")
         parsed = EX.parse_deliveries(fresh).cache()
         (parsed.where(F.col("reason").isNotNull()).select(*EX.KEYS, "reason")
          .write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}"))
@@ -127,6 +138,7 @@ def _exports_batch(output: str, system_prompt: str = H.SYSTEM_PROMPT):
         write_text(written.select(chat_record_json(msgs).alias("record")), "record",
                    f"{output}/dataset/batch_id={batch_id}")
         parsed.unpersist()
+        news.unpersist()
     return run
 
 
@@ -135,19 +147,22 @@ def start_exports_to_chat(spark: SparkSession, landing: str, output: str, checkp
     """Convert deliveries as they land.
 
     Chat records accumulate as JSON lines under ``output``/dataset (and as texts under
-    ``output``/records); quarantined records under ``output``/quarantine.
+    ``output``/records); quarantined records under ``output``/quarantine. Lines once written stay: where
+    a file had to be converted again in another encoding, the dataset holds both readings, and
+    ``converted_records`` returns the last.
     """
-    # An empty table of converted files to start from (batch -1), so the first batch can read it.
-    (spark.createDataFrame([], CONVERTED_FILE)
-     .write.mode("overwrite").parquet(f"{output}/converted_files/batch_id=-1"))
-    exports = read_landing(spark, landing, EXPORTS_SCHEMA, max_files)
-    return _start(exports, "exports_to_chat", _exports_batch(output), checkpoint, "append", once)
+    keyed = read_landing(spark, landing, EXPORTS_SCHEMA, max_files).select(
+        "file_name", F.sha2("body", 256).alias("digest"), "export_id", "encoding", "body")
+    news = keyed.groupBy("file_name", "digest").applyInPandasWithState(
+        news_of_file, f"{SEEN_SCHEMA}, encoding STRING, body BINARY", "export_id BIGINT, encoding STRING, converted_as BIGINT",
+        "append", GroupStateTimeout.NoTimeout)
+    return _start(news, "exports_to_chat", _exports_batch(output), checkpoint, "append", once)
 
 
 def _under_first_ids(spark: SparkSession, output: str, rows: DataFrame) -> DataFrame:
-    """The rows under the smallest export_id of their file's deliveries."""
-    files = spark.read.schema(CONVERTED_SCHEMA).parquet(f"{output}/converted_files")
-    ids = files.groupBy(F.col("converted_as").alias("export_id")).agg(F.min("export_id").alias("first_id"))
+    """The rows of each file's last conversion, under the smallest export_id of its deliveries."""
+    ids = (spark.read.schema(SEEN_SCHEMA).parquet(f"{output}/files").groupBy("file_name", "digest")
+           .agg(F.min("export_id").alias("first_id"), F.min_by("converted_as", "export_id").alias("export_id")))
     others = [name for name in rows.columns if name != "export_id"]
     return rows.join(ids, "export_id").select(F.col("first_id").alias("export_id"), *others)
 

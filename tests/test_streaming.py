@@ -64,3 +64,15 @@ def test_exports_stream_keeps_the_smallest_id_in_any_arrival_order(spark, odd):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert {r.export_id for r in J.quarantined_records(spark, f"{root}/out").collect()} <= {901}
     assert spark.read.text(f"{root}/out/dataset").count() == batch.count()
+
+
+def test_exports_stream_reads_a_file_as_its_first_delivery_declares(spark):
+    # A made-up file that a later arrival with a smaller id declares to be in another encoding.
+    root = tempfile.mkdtemp(prefix="narrata-stream-test-")
+    body = "provinsi,skor\nBäli,1\n".encode("iso-8859-1")
+    for export_id, encoding in ((7, None), (5, "ISO-8859-1"), (6, "utf-8"), (4, "iso-8859-1")):
+        (spark.createDataFrame([(export_id, "a.csv", encoding, None, None, body)], J.EXPORTS_SCHEMA).write.mode("append").parquet(f"{root}/in"))
+        _drain(J.start_exports_to_chat(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    streamed = J.converted_records(spark, f"{root}/out").collect()
+    assert streamed == EX.chat_of_exports(spark.read.parquet(f"{root}/in")).collect()
+    assert [row.export_id for row in streamed] == [4] and "Provinsi Bäli." in streamed[0].user_content
