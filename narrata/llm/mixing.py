@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.llm.texts import documents
+from narrata.llm.texts import documents, extras_aside
 from narrata.session import written
 
 #: Words, in lower case, that place a text in a topic; the first topic with one of its words counts.
@@ -181,7 +181,8 @@ def draw(docs: DataFrame, targets: Targets = Targets(), seed: int = 0) -> DataFr
 
 def sample(docs: DataFrame, targets: Targets = Targets(), seed: int = 0) -> DataFrame:
     """The drawn documents, columns unchanged."""
-    return draw(docs, targets, seed).where("_drawn").select(*docs.columns)
+    plain, columns = extras_aside(docs, "doc_id", "text", "lang", "source")
+    return draw(plain, targets, seed).where("_drawn").select(*columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.llm.components import connected_components
-from narrata.llm.texts import documents, map_texts
+from narrata.llm.texts import documents, extras_aside, map_texts
 from narrata.session import written
 
 SHINGLE_WORDS = 3
@@ -165,9 +165,10 @@ def drop_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, radiu
     """
     kept = (group_near_duplicates(docs, words_each, radius).select("kept").distinct()
             .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
-    marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    plain, columns = extras_aside(docs, "doc_id", "text")
+    marked = plain.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     return (marked.join(kept, marked.doc_id.eqNullSafe(kept._kept_id) & (marked._text_hash == kept._kept_hash), "left_semi")
-            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+            .dropDuplicates(["doc_id", "_text_hash"]).select(*columns))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from math import log
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.sources.tables import read_table
@@ -28,6 +28,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def extras_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The table with all but the used columns renamed, and the columns that give it back.
+
+    Names that a job gives to columns of its own then can't clash with the table's.
+    """
+    names = {name: f"extra {i}" for i, name in enumerate(docs.columns) if name not in used}
+    return docs.withColumnsRenamed(names), [F.col(names.get(name, name)).alias(name) for name in docs.columns]
+
+
 def column_bytes(column: pa.Array) -> list[bytes]:
     """The column's texts as UTF-8 bytes; null is empty."""
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
