@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from narrata.llm.texts import documents, slices
 from narrata.session import written
 
-#: Bits of each filter: 16 MB, whatever the size of the corpus. Fuller filters suspect more lines.
-FILTER_BITS = 1 << 27
+#: Bits of a filter for each line of the corpus. Fuller filters suspect more lines.
+BITS_PER_LINE = 16
+
+#: Fewest and most bits of a filter. Every worker holds two of them: 128 MB at most.
+FEWEST_BITS, MOST_BITS = 1 << 21, 1 << 29
 
 #: Filters travel in pieces of this many bytes, which are merged in parallel.
 PIECE = 1 << 18
@@ -47,7 +50,14 @@ def _enter(packed: np.ndarray, places: np.ndarray) -> None:
                      np.left_shift(1, (places & np.uint64(7)).ravel()).astype(np.uint8))
 
 
-def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
+def filter_bits(docs: DataFrame) -> int:
+    """The filter size, a power of two, that suits the number of lines."""
+    breaks = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 0
+    return min(MOST_BITS, max(FEWEST_BITS, 1 << (BITS_PER_LINE * lines - 1).bit_length()))
+
+
+def repeated_filter(docs: DataFrame, bits: int) -> bytes:
     """The Bloom filter of lines found in more than one document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +104,10 @@ def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> bytes:
     return bytes(whole)
 
 
-def suspected_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def suspected_lines(docs: DataFrame, bits: int | None = None) -> DataFrame:
     """Lines that the filter takes for repeated: doc_id, text_hash, line_no (from 0), key, and
     whether it is the document's first line with that key."""
+    bits = bits or filter_bits(docs)
     known = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +136,14 @@ def suspected_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, least_documents: int = 2, least_length: int = 1,
-                        keep_first: bool = True, bits: int = FILTER_BITS) -> DataFrame:
+                        keep_first: bool = True, bits: int | None = None) -> DataFrame:
     """Documents without the lines found in ``least_documents`` documents or more.
 
     Returns doc_id, text, n_lines (before) and n_dropped. Lines are compared by their key, and keys
     under ``least_length`` characters stay. With ``keep_first`` the line stays in its first place:
     the smallest doc_id, then the earliest line. A null or empty text is one empty line, and every
-    row counts as a document of its own, repeated rows too.
+    row counts as a document of its own, repeated rows too. The filters have ``bits`` bits, by default as
+    many as suit the number of lines; their size changes no result.
     """
     suspects = written(suspected_lines(docs, bits), "suspected-lines")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "line_no")
