@@ -20,8 +20,10 @@ from narrata.sources.tables import read_table
 #: Texts are worked through in slices of about this many bytes.
 SLICE_BYTES = 4 << 20
 
-#: Labelled documents longer than this many characters are scored like any other, but not learnt from.
-LONGEST_TRAINING_TEXT = 200_000
+#: Characters that a classifier learns from in one labelled text. A longer text gives that many in
+#: excerpts spread evenly over all of it.
+LEARNT_CHARACTERS = 200_000
+EXCERPTS = 50
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +86,20 @@ def remainder(doc_id: str, divisor: int):
     return F.crc32(F.col(doc_id).cast("string")) % divisor
 
 
+def excerpts(text: Column) -> Column:
+    """The text, or line by line EXCERPTS pieces of it, from its first to its last characters."""
+    size = LEARNT_CHARACTERS // EXCERPTS
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        text, (i * (F.length(text) - size) / (EXCERPTS - 1)).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= LEARNT_CHARACTERS, text).otherwise(F.array_join(pieces, "\n"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn_from) -> tuple[list[tuple[bytes, int]], float]:
     """Texts and labels to fit a classifier on, at most ``rows`` of them, each label alike.
 
     The labels are ranked by a hash of their document, so the draw is repeatable, and only the
-    chosen rows meet the texts. Rows without a label or an id are left out, and so are texts above
-    LONGEST_TRAINING_TEXT, which bounds what the driver receives.
+    chosen rows meet the texts. Rows without a label or an id are left out. Very long texts come as
+    excerpts, which bounds what the driver receives.
 
     The more frequent label is thinned out more. The second result is what to add to log odds learnt
     from the sample to make them those of the whole table.
@@ -101,7 +111,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     ranked = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
               for value in (0, 1)]
     chosen = F.broadcast(ranked[0].unionAll(ranked[1]))
-    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .where(F.length("text") <= LONGEST_TRAINING_TEXT)
-             .join(chosen, "doc_id").orderBy("doc_id", "text"))
+    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+             .select("doc_id", excerpts(F.col("text")).alias("text"), "label").orderBy("doc_id", "text"))
     return [(row.text.encode(), row.label) for row in found.toLocalIterator()], log(thinned[1] / thinned[0])
