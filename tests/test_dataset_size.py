@@ -7,6 +7,7 @@ import pytest
 from narrata.plans import households as HH
 
 JOBS = [
+    HH.write_chat_jsonl,
     HH.convert_then_validate,
     HH.convert_then_sample,
     HH.table_to_chat,
