@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from narrata.llm.shared_files import dealt_to_readers, open_file, write_file
 from narrata.llm.texts import documents, slices
 from narrata.llm.wavelet import WaveletMatrix
-from narrata.session import scratch_path, written
+from narrata.session import scratch_path, small_batches, written
 
 MAGIC = b"TOKWM1\0\0"
 
@@ -46,7 +46,7 @@ _SPACE = re.compile(rb"\s")
 
 # A run of lower-case letters (ASCII or Latin-1 in UTF-8) or of marks, where nothing else is left of
 # its word; any other word is taken whole.
-_LETTERS = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
+_LETTERS = rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 _MARKS = rb"[.,;:!?*%&#$()]"
 _PLAIN = re.compile(rb"%b|%b+" % (_LETTERS, _MARKS))
 _PIECE = re.compile(rb"%b(?=%b*+(?:\s|\Z))|%b++(?=\s|\Z)|\S+" % (_LETTERS, _MARKS, _MARKS))
@@ -171,6 +171,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     their text's hash.
     """
     definition = Path(tokenizer).read_text()
+    small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()

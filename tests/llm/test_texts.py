@@ -5,10 +5,11 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from narrata.llm import bucket_digest, decontaminate, mixing, quality, secrets, simhash, toxicity
-from narrata.llm.token_files import PART_BYTES, WordEncoder
+from narrata.llm.token_files import PART_BYTES, WordEncoder, write_tokens
 from narrata.llm.wavelet import WaveletMatrix
 
 
@@ -160,3 +161,11 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(name):
     encoder = WordEncoder((Path(os.environ["TOKENIZER_DIR"]) / name).read_text())
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])] == [e.ids for e in whole]
+
+
+def test_tokeniser_takes_texts_a_few_megabytes_at_a_time(spark, tmp_path):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    shards = write_tokens(docs, str(tmp_path), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    assert shards.agg({"n_documents": "sum"}).first()[0] == 3000
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]}) for batch in batches), "bytes long")
+    assert max(row.bytes for row in sizes.collect()) < 6_000_000
